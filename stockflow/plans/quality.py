@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,6 +20,10 @@ from stockflow.sources.topics import CHANGE_RECORDS, STOCK_RECORDS, TOTAL_RECORD
 
 ALL_TABLES = (CHANGE_RECORDS, STOCK_RECORDS, TOTAL_RECORDS)
 
+# Ship this module's functions to Python workers by value, so executors need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class DuplicateConflictError(RuntimeError):
     """Raised when two deliveries of one (partition, offset) differ."""
