@@ -85,15 +85,18 @@ def read_topic(spark: SparkSession, path: str, check_schema: bool = True) -> Dat
     """Batch read of a topic file or folder with the declared record schema.
 
     When the files yield fewer input splits than the cluster has task slots
-    (a few large row groups), the records are spread round-robin so that
-    decoding uses every slot.  Inputs with enough splits are left as read.
+    (a few large row groups), the records are spread over the slots by a hash
+    of ``(partition, offset)`` so that decoding uses every slot.  That hash
+    also puts replayed copies of a record together, so the replay-removing
+    aggregation downstream reuses this partitioning instead of shuffling
+    again.  Inputs with enough splits are left as read.
     """
     if check_schema:
         check_topic_files(spark, path)
     df = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
+        df = df.repartition(slots, "partition", "offset")
     return df
 
 
@@ -105,3 +108,32 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_kafka_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
+) -> DataFrame:
+    """Stream a Kafka topic with the same record layout as a topic folder.
+
+    Needs Spark's Kafka connector on the classpath; the rest of the library
+    is indifferent to whether records come from Kafka or from files.
+    """
+    return (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+        .select(*TOPIC_SCHEMA.fieldNames())
+    )
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write ``key, value`` records to a Kafka topic (batch); needs the Kafka connector."""
+    (
+        records.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
