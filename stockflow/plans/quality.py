@@ -25,6 +25,50 @@ ALL_TABLES = (CHANGE_RECORDS, STOCK_RECORDS, TOTAL_RECORDS)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# DuckDB SQL over views named after the three tables; each states the same
+# result as the Spark plan below it and serves as its independent check.
+_ALL_RECORDS_SQL = """
+    SELECT topic, "partition", "offset", "timestamp" FROM change_records
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM stock_records
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM total_records
+"""
+
+PARTITION_OFFSETS_SQL = f"""
+WITH records AS (SELECT DISTINCT topic, "partition", "offset" FROM ({_ALL_RECORDS_SQL}))
+SELECT topic, "partition", count(*) AS n_records, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS missing_offsets
+FROM records GROUP BY topic, "partition"
+"""
+
+LATE_RECORDS_SQL = f"""
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM ({_ALL_RECORDS_SQL})),
+scanned AS (
+  SELECT *, max("timestamp") OVER (
+      PARTITION BY topic, "partition" ORDER BY "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM records)
+SELECT topic, "partition", count(*) AS n_records,
+       count(*) FILTER (WHERE prev_max > "timestamp") AS n_late,
+       coalesce(max(epoch_us(prev_max) - epoch_us("timestamp")) FILTER (WHERE prev_max > "timestamp"), 0)
+         AS max_lateness_us
+FROM scanned GROUP BY topic, "partition"
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH rows AS (
+  SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM change_records
+  UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM stock_records
+  UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM total_records),
+per_record AS (
+  SELECT topic, "partition", "offset", count(*) AS n,
+         count(DISTINCT (key, value, "timestamp", timestampType)) AS versions
+  FROM rows GROUP BY topic, "partition", "offset")
+SELECT topic, sum(n)::BIGINT AS n_rows, count(*) AS n_records, (sum(n) - count(*))::BIGINT AS n_replayed,
+       count(*) FILTER (WHERE versions > 1) AS n_conflicts
+FROM per_record GROUP BY topic
+"""
+
+
 class DuplicateConflictError(RuntimeError):
     """Raised when two deliveries of one (partition, offset) differ."""
 
@@ -83,15 +127,15 @@ def duplicate_delivery_report(
         cols = [F.col(c) for c in raw.columns]
         nulls = [F.isnull(c) for c in cols]
         rows = raw.select(
-            F.lit(table).alias("table"), "partition", "offset",
+            "topic", "partition", "offset",
             F.xxhash64(*cols, *nulls).alias("_h1"), F.hash(*cols, *nulls).alias("_h2"),
         )
         parts = rows if parts is None else parts.unionByName(rows)
-    per_record = parts.groupBy("table", "partition", "offset").agg(
+    per_record = parts.groupBy("topic", "partition", "offset").agg(
         F.count("*").alias("_rows"),
         ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("_conflict"),
     )
-    report = per_record.groupBy(F.col("table").alias("topic")).agg(
+    report = per_record.groupBy("topic").agg(
         F.sum("_rows").alias("n_rows"),
         F.count("*").alias("n_records"),
         F.count_if("_conflict").alias("n_conflicts"),

@@ -97,7 +97,7 @@ def test_duplicate_delivery_report(spark, data_dir):
     for table in ("change_records", "stock_records", "total_records"):
         raw = model.raw_rows(data_dir, table)
         ids = collections.Counter((r["partition"], r["offset"]) for r in raw)
-        expected.append((table, len(raw), len(ids), len(raw) - len(ids), 0))
+        expected.append((raw[0]["topic"], len(raw), len(ids), len(raw) - len(ids), 0))
     assert_same_rows(rows(quality.duplicate_delivery_report(spark, data_dir)), expected)
 
 
