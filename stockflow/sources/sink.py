@@ -8,9 +8,11 @@ that is already published is skipped, which makes a replayed micro-batch (as
 ``foreachBatch`` may deliver after a failure) harmless.
 
 Records get the topic layout: ``partition`` is a hash of the key bytes modulo
-the partition count, and ``offset`` is ``batch_id * 2^32`` plus the record's
-position within its partition in this batch, so offsets grow with batches
-and a later record of a key always has the larger offset.
+the partition count, and ``offset`` is ``batch_id * 2^42`` plus Spark's
+``monotonically_increasing_id`` of the row.  Offsets are therefore unique in
+a topic and grow with batches, so a later record of a key always has the
+larger offset; like a log with compaction they are not dense.  No shuffle
+or sort is needed to number the records.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stockflow.sources.topics import TOPIC_PARTITIONS
 
-_BATCH_SHIFT = 1 << 32
+# ``monotonically_increasing_id`` is below 2^42 when a batch is written by at
+# most 2^9 tasks (task index in the upper bits, row index in the lower 33).
+_BATCH_SHIFT = 1 << 42
+_MAX_WRITE_TASKS = 1 << 9
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,16 +76,12 @@ def topic_partition(key: Column, partitions: int = TOPIC_PARTITIONS) -> Column:
 def as_topic_records(
     records: DataFrame, topic: str, batch_id: int, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """Give ``key, value`` rows the topic layout (partition, offset, timestamp).
-
-    Positions are numbered per topic partition, which mirrors a log where
-    each partition is appended in order.
-    """
-    with_part = records.select("key", "value", topic_partition(F.col("key"), partitions).alias("partition"))
-    position = F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1
-    return with_part.select(
-        "key", "value", F.lit(topic).alias("topic"), "partition",
-        (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_SHIFT) + position).alias("offset"),
+    """Give ``key, value`` rows the topic layout (partition, offset, timestamp)."""
+    narrowed = records.select("key", "value").coalesce(_MAX_WRITE_TASKS)
+    return narrowed.select(
+        "key", "value", F.lit(topic).alias("topic"),
+        topic_partition(F.col("key"), partitions).alias("partition"),
+        (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_SHIFT) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
