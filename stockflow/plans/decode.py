@@ -15,6 +15,7 @@ from stockflow.operators.records import (
     with_status,
 )
 from stockflow.plans.inputs import MEMBER_OF, decoded, raw_records
+from stockflow.session import work_dir
 from stockflow.sources.topics import (
     CHANGE_RECORDS,
     STOCK_RECORDS,
@@ -85,29 +86,47 @@ def _classified(spark: SparkSession, data_dir: str, tables=ALL_TABLES) -> DataFr
     return parts
 
 
-def filter_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status and acceptance of every record of the three topics."""
-    return _classified(spark, data_dir).select("topic", "partition", "offset", "status", "accepted")
+def split_records(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write every record once, split by acceptance, in a single pass.
 
-
-def split_records(
-    spark: SparkSession, data_dir: str, accepted_dir: str, quarantine_dir: str
-) -> None:
-    """Write accepted records as typed rows and quarantine the rejected ones.
-
-    Accepted rows keep the decoded key and number; rejected rows keep their
-    raw key and value bytes and their status, for inspection and replay.
+    ``out_dir/accepted=true`` holds accepted records as typed rows (decoded
+    city, product and number); ``out_dir/accepted=false`` is the quarantine:
+    rejected records with their raw key and value bytes and their status.
     """
+    parts = None
     for table in ALL_TABLES:
-        raw = raw_records(spark, data_dir, table).dropDuplicates(["partition", "offset"])
+        raw = raw_records(spark, data_dir, table)
         rows = decode_records(raw, MEMBER_OF[table], keep=("key", "value"))
         rows = with_status(rows, read_as_table=table in TABLE_TOPICS)
-        rows.where("accepted").select(
-            "topic", "partition", "offset", "timestamp", "city", "product", "qty", "status"
-        ).write.mode("overwrite").parquet(f"{accepted_dir}/{table}")
-        rows.where("not accepted").select(
-            "topic", "partition", "offset", "timestamp", "key", "value", "status"
-        ).write.mode("overwrite").parquet(f"{quarantine_dir}/{table}")
+        ok = F.col("accepted")
+        rows = rows.select(
+            "topic", "partition", "offset", "timestamp", "status",
+            F.when(ok, F.col("city")).alias("city"),
+            F.when(ok, F.col("product")).alias("product"),
+            F.when(ok, F.col("qty")).alias("qty"),
+            F.when(~ok, F.col("key")).alias("key"),
+            F.when(~ok, F.col("value")).alias("value"),
+            "accepted",
+        )
+        parts = rows if parts is None else parts.unionByName(rows)
+    # Copies of one record are identical, so a distinct keeps one of each.
+    parts.distinct().write.partitionBy("accepted").parquet(out_dir)
+    return out_dir
+
+
+def filter_invalid_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status and acceptance of every record of the three topics.
+
+    The records are first written split into accepted rows and a quarantine
+    (see :func:`split_records`, into ``out_dir`` or a fresh folder under the
+    checkpoint root); the status table is read back from what was written.
+    """
+    out_dir = split_records(spark, data_dir, out_dir or work_dir(spark, "split-records"))
+    written = spark.read.parquet(out_dir)
+    # Partition discovery reads the folder values back as text.
+    return written.select(
+        "topic", "partition", "offset", "status", F.col("accepted").cast("boolean").alias("accepted")
+    )
 
 
 def record_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,40 @@ def test_key_decoding_cases(spark):
     for i, (key, want) in enumerate(KEY_CASES):
         assert (out[i]["city"], out[i]["product"]) == want, key
         assert model.decode_key(key) == want, key
+
+
+def test_split_records_quarantine(spark, data_dir):
+    from stockflow.session import work_dir
+
+    out = work_dir(spark, "split")
+    decode.split_records(spark, data_dir, out)
+    written = spark.read.parquet(out)
+    rejected = written.where("accepted = 'false'")
+    accepted = written.where("accepted = 'true'")
+    assert rejected.where("city is not null or qty is not null").count() == 0
+    assert accepted.where("key is not null or value is not null").count() == 0
+    bad_keys = [r for r in model.load(data_dir, "change_records") if r["city"] is None]
+    raw = {(r["partition"], r["offset"]): r["key"] for r in bad_keys}
+    got = {(r.partition, r.offset): r.key for r in rejected.where("topic = 'inventory.changes' and status = 'bad_key'").collect()}
+    assert got.keys() == raw.keys()
+    assert all((None if got[k] is None else bytes(got[k])) == (None if raw[k] is None else bytes(raw[k])) for k in raw)
+
+
+def test_read_fails_on_other_schema(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from stockflow.sources.topics import TopicSchemaError, read_topic
+
+    # A made-up topic file whose offset column has the wrong type.
+    table = pa.table({
+        "key": pa.array([b"k"]), "value": pa.array([b"v"]), "topic": ["t"],
+        "partition": pa.array([0], pa.int32()), "offset": pa.array([1], pa.int32()),
+        "timestamp": pa.array([0], pa.timestamp("us", tz="UTC")),
+    })
+    pq.write_table(table, tmp_path / "bad.parquet")
+    with pytest.raises(TopicSchemaError):
+        read_topic(spark, str(tmp_path))
+    pq.write_table(table.drop(["offset"]), tmp_path / "bad.parquet")
+    with pytest.raises(TopicSchemaError):
+        read_topic(spark, str(tmp_path))
