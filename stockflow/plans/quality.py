@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from stockflow.operators.records import KEY, keyed_records, unique_records
 from stockflow.operators.scans import prior_max
-from stockflow.plans.inputs import decoded
+from stockflow.plans.inputs import decoded, raw_records
 from stockflow.sources.topics import CHANGE_RECORDS, STOCK_RECORDS, TOTAL_RECORDS, table_path
 
 ALL_TABLES = (CHANGE_RECORDS, STOCK_RECORDS, TOTAL_RECORDS)
@@ -75,8 +75,6 @@ class DuplicateConflictError(RuntimeError):
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the three topics once: table, partition, offset, timestamp."""
-    from stockflow.plans.inputs import raw_records
-
     parts = None
     for table in ALL_TABLES:
         rows = raw_records(spark, data_dir, table).select(

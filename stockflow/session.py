@@ -8,7 +8,6 @@ outgrows memory.  On a cluster, pass the cluster's own master and sizes.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,4 +81,4 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["DEFAULT_CONF", "checkpoint_root", "get_session", "local_path", "is_local_path", "work_dir", "os"]
+__all__ = ["DEFAULT_CONF", "checkpoint_root", "get_session", "is_local_path", "local_path", "work_dir"]
