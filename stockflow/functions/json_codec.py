@@ -120,6 +120,48 @@ def decode_int_member(value: Column | str, member: str) -> Column:
     return whole_int32(obj[member])
 
 
+_KEY_HEAD = '{"city":"'
+_KEY_SEP = '","product":"'
+_KEY_TAIL = '"}'
+
+
+def canonical_key(text: Column) -> Column:
+    """``struct<city, product>`` when the text is exactly ``{"city":"C","product":"P"}``.
+
+    C and P must hold no quote, backslash or control character, so the text
+    is a JSON object whose members decode to exactly C and P; any other text
+    gives null and needs the full parse.  This is the shape almost every key
+    has, and string functions read it far more cheaply than a JSON parser.
+    """
+    body = F.substring(text, len(_KEY_HEAD) + 1, F.length(text) - len(_KEY_HEAD) - len(_KEY_TAIL))
+    city = F.substring_index(body, _KEY_SEP, 1)
+    product = F.substring_index(body, _KEY_SEP, -1)
+    ok = (
+        F.startswith(text, F.lit(_KEY_HEAD))
+        & F.endswith(text, F.lit(_KEY_TAIL))
+        & (F.length(text) >= len(_KEY_HEAD) + len(_KEY_SEP) + len(_KEY_TAIL))
+        & (F.length(body) == F.length(city) + F.length(product) + len(_KEY_SEP))
+        & ~F.concat(city, product).rlike('[\\x00-\\x1f"\\\\]')
+    )
+    return F.when(ok, F.struct(city.alias("city"), product.alias("product")))
+
+
+def canonical_int_text(text: Column, member: str) -> Column:
+    """The digits of ``{"member":N}`` when the text has exactly that shape, else null.
+
+    N must be a JSON integer literal (optional minus, no leading zeros), so
+    reading it as a number gives what a JSON parser would.
+    """
+    head = f'{{"{member}":'
+    digits = F.substring(text, len(head) + 1, F.length(text) - len(head) - 1)
+    ok = (
+        F.startswith(text, F.lit(head))
+        & F.endswith(text, F.lit("}"))
+        & digits.rlike("^-?(0|[1-9][0-9]{0,19})$")
+    )
+    return F.when(ok, digits)
+
+
 def json_string_literal(text: Column) -> Column:
     """Encode text as a compact JSON string literal.
 

@@ -18,6 +18,8 @@ from stockflow.functions.json_codec import (
     INT32_MAX,
     INT32_MIN,
     KEY_FIELDS,
+    canonical_int_text,
+    canonical_key,
     closes_object,
     json_string_member,
     parse_object,
@@ -44,31 +46,42 @@ def decode_records(records: DataFrame, member: str, keep: tuple[str, ...] = ())
 
     ``keep`` names raw columns (such as ``key`` and ``value``) to pass through.
 
-    The work is staged in separate projections (text, parse, pick the object,
-    read the members) so that each key and value text is parsed exactly once
-    per record; Catalyst keeps projections apart when merging them would
-    repeat an expensive expression.
+    Texts in the canonical shape (``{"city":"C","product":"P"}``,
+    ``{"change":N}``) are read with string functions; only the others go
+    through the strict JSON parse.  The work is staged in separate
+    projections (text, fast path, parse, pick the object, read the members)
+    so that each text is parsed at most once; Catalyst keeps projections
+    apart when merging them would repeat an expensive expression.
     """
     ids = ["topic", "partition", "offset", "timestamp", *keep]
     texts = records.select(
         *ids, utf8_text("key").alias("_kt"), utf8_text("value").alias("_vt"),
         F.col("value").isNotNull().alias("has_value"),
     )
-    parsed = texts.select(
-        *ids, "has_value",
-        parse_object(F.col("_kt"), KEY_FIELDS).alias("_kp"), closes_object(F.col("_kt")).alias("_kc"),
-        parse_object(F.col("_vt"), {member: "string"}).alias("_vp"), closes_object(F.col("_vt")).alias("_vc"),
+    fast = texts.select(
+        *ids, "has_value", "_kt", "_vt",
+        canonical_key(F.col("_kt")).alias("_kf"),
+        canonical_int_text(F.col("_vt"), member).alias("_vf"),
+    )
+    slow_key = F.col("_kf").isNull()
+    slow_value = F.col("_vf").isNull()
+    parsed = fast.select(
+        *ids, "has_value", "_kf", "_vf",
+        F.when(slow_key, parse_object(F.col("_kt"), KEY_FIELDS)).alias("_kp"),
+        closes_object(F.col("_kt")).alias("_kc"),
+        F.when(slow_value, parse_object(F.col("_vt"), {member: "string"})).alias("_vp"),
+        closes_object(F.col("_vt")).alias("_vc"),
     )
     objects = parsed.select(
-        *ids, "has_value",
+        *ids, "has_value", "_kf", "_vf",
         single_object(F.col("_kp"), F.col("_kc")).alias("_ko"),
         single_object(F.col("_vp"), F.col("_vc"))[member].alias("_vn"),
     )
     members = objects.select(
         *ids, "has_value",
-        json_string_member(F.col("_ko.city")).alias("_city"),
-        json_string_member(F.col("_ko.product")).alias("_product"),
-        F.col("_vn").try_cast("decimal(38,18)").alias("_vd"),
+        F.coalesce(F.col("_kf.city"), json_string_member(F.col("_ko.city"))).alias("_city"),
+        F.coalesce(F.col("_kf.product"), json_string_member(F.col("_ko.product"))).alias("_product"),
+        F.coalesce(F.col("_vf"), F.col("_vn")).try_cast("decimal(38,18)").alias("_vd"),
     )
     key_ok = F.col("_city").isNotNull() & F.col("_product").isNotNull()
     fits = (F.col("_vd") == F.floor(F.col("_vd"))) & F.col("_vd").between(INT32_MIN, INT32_MAX)

@@ -86,6 +86,9 @@ VALUE_CASES = [
     (b'{"change":{"a":1}}', None), (b'{"change":[1]}', None), (b'{"change":NaN}', None), (None, None),
     (b'{"change":5}}', None), (b'{"change":5,"note":"x y"}', 5), (b'{"change":05}', None),
     (b'{"change":"abc"}', None), (b'{"change":1e400}', None), (b'{"change":"-1"}', -1),
+    (b'{"change":-0}', 0), (b'{"change":00}', None), (b'{"change":-}', None), (b'{"change":}', None),
+    (b'{"change":2147483647}', 2147483647), (b'{"change":99999999999999999999}', None),
+    (b'{"change":1}x}', None), (b'{"change":+1}', None), (b'{"change": 1}', 1),
 ]
 
 # Made-up keys covering the key rules, with the (city, product) each must give.
@@ -104,6 +107,14 @@ KEY_CASES = [
     (b"A|p", (None, None)),
     (b"{'city':'A','product':'p'}", (None, None)),
     (None, (None, None)),
+    (b'{"city":"","product":""}', ("", "")),
+    (b'{"city":"A\\"x","product":"p"}', ('A"x', "p")),
+    (b'{"city":"A\\\\","product":"p"}', ("A\\", "p")),
+    (b'{"city":"A","product":"p","product":"q"}', ("A", "q")),
+    (b'{"city":"A","product":"p"}  ', ("A", "p")),
+    (b'{"city":"A\tB","product":"p"}', (None, None)),
+    (b'{"city":"A","product":"p"}}', (None, None)),
+    (b'{"city":"A","product":"p"} {"city":"B","product":"q"}', (None, None)),
 ]
 
 
