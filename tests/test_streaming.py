@@ -139,3 +139,15 @@ def test_level_history_stream_single_batch_equals_batch(spark, data_dir, topics)
     jobs.run_to_end(tables.level_history_stream_job(spark, t["stock"], t["changes"], f"{r}/o6", f"{r}/c6"))
     assert_same_rows(rows(tables.read_emitted(spark, f"{r}/o6").drop("batch_id")),
                      rows(history.stock_level_changelog(spark, data_dir)))
+
+
+def test_stream_read_equals_batch_read(spark, data_dir, topics):
+    """A topic folder read as a stream to the end gives the same records as a batch read."""
+    from stockflow.sources.topics import read_topic
+
+    t, r = topics, topics["root"]
+    jobs.run_to_end(tables.records_stream_job(spark, t["changes"], f"{r}/o7", f"{r}/c7", max_files_per_trigger=1))
+    streamed = tables.read_emitted(spark, f"{r}/o7").drop("batch_id")
+    batch = read_topic(spark, t["changes"]).dropDuplicates(["partition", "offset"])
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
