@@ -64,8 +64,28 @@ def table_stream(
     return keyed_records(decode_records(read_topic_stream(spark, topic_dir, max_files), member))
 
 
+def start_query(spark: SparkSession, writer, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming writer, optionally with its own number of state partitions.
+
+    A stateful query fixes its state partitions at its first run, from the
+    session's ``spark.sql.shuffle.partitions``; the query keeps them on every
+    restart.  The setting is applied only while the query starts (the stream
+    runs on a copy of the session), so the session's own value is untouched.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(
-    frame: DataFrame, handler, checkpoint_dir: str, trigger: str | int, name: str | None
+    frame: DataFrame, handler, checkpoint_dir: str, trigger: str | int, name: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     writer = frame.writeStream.outputMode("update").foreachBatch(handler).option(
         "checkpointLocation", checkpoint_dir
@@ -76,7 +96,7 @@ def _start(
         writer = writer.trigger(processingTime=f"{int(trigger)} seconds")
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start_query(frame.sparkSession, writer, state_partitions)
 
 
 def _level_records(batch: DataFrame) -> DataFrame:
@@ -100,6 +120,7 @@ def aggregate_changes_job(
     checkpoint_dir: str,
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream the changes topic into a totals topic of per-key running totals.
 
@@ -113,7 +134,7 @@ def aggregate_changes_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         publish_batch(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id)
 
-    return _start(totals, handle, checkpoint_dir, trigger, None)
+    return _start(totals, handle, checkpoint_dir, trigger, None, state_partitions)
 
 
 def _levels_handler(levels_dir: str, totals_dir: str | None):
@@ -135,6 +156,7 @@ def join_stock_job(
     checkpoint_dir: str,
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Join the stock topic and a running-totals topic, both read as tables.
 
@@ -149,7 +171,7 @@ def join_stock_job(
         *KEY, "total", F.col("stock").alias("amount"),
         combine_level(F.col("total"), F.col("stock")).alias("level"),
     )
-    return _start(levels, _levels_handler(levels_dir, None), checkpoint_dir, trigger, None)
+    return _start(levels, _levels_handler(levels_dir, None), checkpoint_dir, trigger, None, state_partitions)
 
 
 def fused_levels_job(
@@ -161,6 +183,7 @@ def fused_levels_job(
     checkpoint_dir: str,
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """One query from the stock and changes topics to totals and level topics.
 
@@ -173,7 +196,7 @@ def fused_levels_job(
     total = F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact")))
     levels = joined.select(*KEY, total.alias("total"), F.col("stock").alias("amount"))
     levels = levels.withColumn("level", combine_level(F.col("total"), F.col("amount")))
-    return _start(levels, _levels_handler(levels_dir, totals_dir), checkpoint_dir, trigger, None)
+    return _start(levels, _levels_handler(levels_dir, totals_dir), checkpoint_dir, trigger, None, state_partitions)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -190,14 +213,17 @@ def run_staged_levels(
     totals_dir: str,
     levels_dir: str,
     checkpoints_dir: str,
+    state_partitions: int | None = None,
 ) -> None:
     """Stage one (changes to totals), then stage two (stock plus totals to levels).
 
     Each stage has its own checkpoint under ``checkpoints_dir`` and can be
     restarted alone; stage two only ever sees whole published totals batches.
     """
-    run_to_end(aggregate_changes_job(spark, changes_dir, totals_dir, f"{checkpoints_dir}/aggregate"))
-    run_to_end(join_stock_job(spark, stock_dir, totals_dir, levels_dir, f"{checkpoints_dir}/join"))
+    run_to_end(aggregate_changes_job(
+        spark, changes_dir, totals_dir, f"{checkpoints_dir}/aggregate", state_partitions=state_partitions))
+    run_to_end(join_stock_job(
+        spark, stock_dir, totals_dir, levels_dir, f"{checkpoints_dir}/join", state_partitions=state_partitions))
 
 
 def latest_values(spark: SparkSession, topic_dir: str, member: str) -> DataFrame:
