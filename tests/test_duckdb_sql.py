@@ -1,4 +1,4 @@
-"""Spark plans against their DuckDB reference SQL on the same tables."""
+"""Spark plans against the same results stated as DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -23,5 +23,5 @@ def _duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("plan,sql", CASES, ids=lambda c: getattr(c, "__name__", "sql"))
-def test_matches_reference_sql(spark, data_dir, plan, sql):
+def test_matches_duckdb_sql(spark, data_dir, plan, sql):
     assert_same_rows(rows(plan(spark, data_dir)), _duckdb_rows(data_dir, sql))
