@@ -8,7 +8,7 @@ that is already published is skipped, which makes a replayed micro-batch (as
 ``foreachBatch`` may deliver after a failure) harmless.
 
 Records get the topic layout: ``partition`` is a hash of the key bytes modulo
-the partition count, and ``offset`` is ``batch_id * 2^42`` plus Spark's
+the partition count, and ``offset`` is ``batch_id * 2^44`` plus Spark's
 ``monotonically_increasing_id`` of the row.  Offsets are therefore unique in
 a topic and grow with batches, so a later record of a key always has the
 larger offset; like a log with compaction they are not dense.  No shuffle
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from stockflow.sources.topics import TOPIC_PARTITIONS
 
-# ``monotonically_increasing_id`` is below 2^42 when a batch is written by at
-# most 2^9 tasks (task index in the upper bits, row index in the lower 33).
-_BATCH_SHIFT = 1 << 42
-_MAX_WRITE_TASKS = 1 << 9
+# ``monotonically_increasing_id`` is below 2^44 when a batch is written by at
+# most 2^11 tasks (task index in the upper bits, row index in the lower 33).
+# Batches wider than that are coalesced, which is a narrow dependency and so
+# also narrows the stage that computes them; 2^11 keeps that rare.  Batch ids
+# stay below 2^19 before offsets leave the BIGINT range.
+_BATCH_SHIFT = 1 << 44
+_MAX_WRITE_TASKS = 1 << 11
 
 
 def _fs(spark: SparkSession, path: str):
