@@ -154,3 +154,22 @@ def test_histories_with_tiny_blocks(spark, data_dir):
     levels = changelog.stock_level_changelog(changes, stock, block_size=3, block_micros=3_600_000_000)
     expected = [(tp, p, o, model.micros(t), c, pr, lv) for tp, p, o, t, c, pr, lv in model.level_history(c_model, s_model)]
     assert_same_rows(rows(levels), expected)
+
+
+def test_row_windows_are_blocked(spark, data_root):
+    """Windows over individual records partition by (key, block), never by the key alone."""
+    import re
+
+    data_dir = f"{data_root}/sf0.001"
+    for df in (history.running_total_changelog(spark, data_dir), history.stock_level_changelog(spark, data_dir)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+        assert specs
+        for partition_by, order_by in specs:
+            cols = [c.split("#")[0].strip() for c in partition_by.split(",")]
+            order = [c.split("#")[0].strip() for c in order_by.split(",")]
+            # A row window runs inside a block; a window over block summaries
+            # is keyed by the key alone but orders one row per block.
+            inside_block = any("blk" in c for c in cols)
+            over_blocks = len(order) == 1 and "blk" in order[0]
+            assert inside_block or over_blocks, (cols, order)
