@@ -151,3 +151,15 @@ def test_stream_read_equals_batch_read(spark, data_dir, topics):
     batch = read_topic(spark, t["changes"]).dropDuplicates(["partition", "offset"])
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_bounded_replay_window_matches_exact(spark, data_dir, topics):
+    """With a window above the topic's lateness, bounded replay removal gives the same levels."""
+    if data_dir.endswith("odd"):
+        pytest.skip("the odd copy arrives shuffled across the whole month, beyond any replay window")
+    t = topics
+    q = jobs.fused_levels_job(spark, t["stock"], t["changes"], t["totals"], t["levels"],
+                              f"{t['root']}/ck-window", max_files_per_trigger=1, replay_window="10 days")
+    jobs.run_to_end(q)
+    expected = rows(levels.batch_stock_levels(spark, data_dir).select("city", "product", "level"))
+    assert_same_rows(rows(jobs.current_levels(spark, t["levels"])), expected)
