@@ -84,7 +84,8 @@ def as_topic_records(
     return narrowed.select(
         "key", "value", F.lit(topic).alias("topic"),
         topic_partition(F.col("key"), partitions).alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_SHIFT) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_SHIFT) + F.monotonically_increasing_id())
+        .alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

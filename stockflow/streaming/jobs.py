@@ -215,7 +215,8 @@ def fused_levels_job(
     total = F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact")))
     levels = joined.select(*KEY, total.alias("total"), F.col("stock").alias("amount"))
     levels = levels.withColumn("level", combine_level(F.col("total"), F.col("amount")))
-    return _start(levels, _levels_handler(levels_dir, totals_dir), checkpoint_dir, trigger, None, state_partitions)
+    handler = _levels_handler(levels_dir, totals_dir)
+    return _start(levels, handler, checkpoint_dir, trigger, None, state_partitions)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -242,7 +243,8 @@ def run_staged_levels(
     run_to_end(aggregate_changes_job(
         spark, changes_dir, totals_dir, f"{checkpoints_dir}/aggregate", state_partitions=state_partitions))
     run_to_end(join_stock_job(
-        spark, stock_dir, totals_dir, levels_dir, f"{checkpoints_dir}/join", state_partitions=state_partitions))
+        spark, stock_dir, totals_dir, levels_dir, f"{checkpoints_dir}/join",
+        state_partitions=state_partitions))
 
 
 def latest_values(spark: SparkSession, topic_dir: str, member: str) -> DataFrame:
