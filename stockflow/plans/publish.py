@@ -16,7 +16,7 @@ from stockflow.operators.records import (
 from stockflow.operators.tables import join_sides
 from stockflow.plans.inputs import raw_records
 from stockflow.plans.levels import batch_stock_levels
-from stockflow.session import work_dir
+from stockflow.session import reliable_checkpoint, work_dir
 from stockflow.sources.sink import publish_batch
 from stockflow.sources.topics import LEVELS_TOPIC, STOCK_RECORDS, read_topic
 
@@ -127,7 +127,7 @@ def upsert_level_state(changes: DataFrame, stock: DataFrame, state_dir: str, led
     ledger = spark.read.parquet(ledger_dir)
     fresh = changes.join(ledger, ["partition", "offset"], "left_anti")
     deltas = _key_deltas(fresh, stock).select("*", _bucket())
-    deltas = deltas.checkpoint()
+    deltas = reliable_checkpoint(deltas)
     # At most STATE_BUCKETS values: the bucket ids touched by this batch.
     touched = [r.bucket for r in deltas.select("bucket").distinct().collect()]
     if not touched:
@@ -146,7 +146,8 @@ def upsert_level_state(changes: DataFrame, stock: DataFrame, state_dir: str, led
         F.when(newer, F.col("d_offset")).otherwise(F.col("stock_offset")).alias("stock_offset"),
         F.when(newer, F.col("d_amount")).otherwise(F.col("amount")).alias("amount"),
         "bucket",
-    ).checkpoint()
+    )
+    state = reliable_checkpoint(state)
     state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(state_dir)

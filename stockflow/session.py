@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
+
+    The folder comes from the session (see :func:`checkpoint_root`), so a lost
+    executor never sends the computation back to its sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -81,4 +91,7 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["DEFAULT_CONF", "checkpoint_root", "get_session", "is_local_path", "local_path", "work_dir"]
+__all__ = [
+    "DEFAULT_CONF", "checkpoint_root", "get_session", "is_local_path", "local_path",
+    "reliable_checkpoint", "work_dir",
+]
