@@ -25,7 +25,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document taken 2.5 times gives two rows with its whole text and one with the first half.
     Documents without words take no room and stay.
     """
-    taken = stored(mixing.mix_sources(docs).select("doc_id", "size", "taken"), "mix-taken")
+    taken = stored(
+        mixing.mix_sources(docs).select("doc_id", "size", "taken").dropDuplicates(["doc_id"]), "mix-taken"
+    )
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.ceil(F.col("taken") / F.col("size"))).cast("int")
     left = F.col("taken") - F.col("_copy") * F.col("size")
     text = F.when(left >= F.col("size"), F.col("text")).otherwise(mixing.first_words(F.col("text"), left))
