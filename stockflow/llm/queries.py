@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import chat, exact_dedup, mixing, sharding
+from stockflow.llm import chat, exact_dedup, mixing, near_dedup, sharding
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             F.col("chars").alias("formatted_chars"),
         )
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their four-word shingles."""
+    return near_dedup.near_duplicates(table(spark, data_dir, "documents"), shingle_words=4)
