@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import chat, exact_dedup, mixing, near_dedup, sharding
+from stockflow.llm import chat, exact_dedup, mixing, near_dedup, packing, severity, sharding
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 percent of their four-word shingles."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place all documents in as few sequences of 2048 tokens as possible."""
+    return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected toxicity severity of every document, from a model of the labelled ones."""
+    return severity.toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
