@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import chat, exact_dedup, mixing, near_dedup, packing, severity, sharding
+from stockflow.llm import (
+    bit_slices,
+    chat,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    repeats,
+    severity,
+    sharding,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +81,13 @@ def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected toxicity severity of every document, from a model of the labelled ones."""
     return severity.toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows with the highest inner product for every fiftieth embedding."""
+    return bit_slices.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur elsewhere."""
+    return repeats.without_repeats(table(spark, data_dir, "documents")).drop("kept")

@@ -5,8 +5,9 @@ sigmoid(score - threshold[k])``: all thresholds share one weight per feature, an
 order by being learned as a first value and positive steps.  The expected severity is the
 sum of these probabilities.
 
-Features are hashed words and word beginnings of 4 to 7 bytes, each counting by its share of
-the document's words, so that long and short documents compare.
+Features are hashed words and word beginnings of 3 to 5 bytes, each counting by its share of
+the document's words, so that long and short documents compare.  Only features that are clearly
+more or less common in documents above grade 0 get a weight.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from stockflow.llm.hashing import Words, chunks
 from stockflow.llm.tables import sized, stored
 
 FEATURES = 1 << 18
-BEGINNINGS = (None, 4, 5, 6, 7)
+BEGINNINGS = (None, 3, 4, 5)
 #: Labelled documents that the model is fitted on, at most, of each label.
 FIT_ROWS = 2500
 #: Scales shares of words to a range that suits gradient steps.
 SCALE = 50.0
+#: Standard errors by which a feature's share must differ.
+LEAST_Z = 5.0
 #: Documents expected to be at least this severe are rejected.
 REJECT_AT = 0.5
 
@@ -52,7 +55,16 @@ def scores(weights: np.ndarray, texts: list[bytes]) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0)
 
 
-def fit(texts: list[bytes], grades: np.ndarray, steps: int = 150, rate: float = 0.05, shrink: float = 1e-5):
+def telling(row: np.ndarray, column: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """Features whose share of documents differs by LEAST_Z standard errors between grade 0 and the rest."""
+    n = [max(1, (grades == 0).sum()), max(1, (grades > 0).sum())]
+    clean, other = (np.bincount(column[(grades[row] > 0) == k], minlength=FEATURES) for k in (False, True))
+    share = (clean + other) / len(grades)
+    error = np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
+    return np.abs(other / n[1] - clean / n[0]) > LEAST_Z * np.maximum(error, 1e-9)
+
+
+def fit(texts: list[bytes], grades: np.ndarray, steps: int = 150, rate: float = 0.05, shrink: float = 1e-4):
     """Weights and ordered thresholds, by gradient steps on the likelihood of the grades.
 
     Every grade has the same total weight, whatever its share of the sample.
@@ -66,8 +78,8 @@ def fit(texts: list[bytes], grades: np.ndarray, steps: int = 150, rate: float =
             values.append((n * SCALE / max(1, first[k + 1] - first[k])).astype(np.float32))
     size = np.concatenate(rows)
     row, column, value = np.repeat(np.arange(len(size)), size), np.concatenate(columns), np.concatenate(values)
-    often = np.bincount(column, minlength=FEATURES) >= 3
-    keep = often[column]
+    tells = telling(row, column, grades)
+    keep = tells[column]
     row, column, value = row[keep], column[keep], value[keep]
     top = int(grades.max())
     share = np.bincount(grades, minlength=top + 1)
@@ -95,7 +107,7 @@ def fit(texts: list[bytes], grades: np.ndarray, steps: int = 150, rate: float =
         state[0] = 0.9 * state[0] + 0.1 * change
         state[1] = 0.99 * state[1] + 0.01 * change**2
         move = rate * state[0] / (1 - 0.9**step) / (np.sqrt(state[1] / (1 - 0.99**step)) + 1e-8)
-        weights -= move[:FEATURES] * often
+        weights -= move[:FEATURES] * tells
         first -= move[FEATURES]
         gaps -= move[FEATURES + 1 :]
     return weights, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])

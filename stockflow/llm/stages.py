@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import exact_dedup, mixing
+from stockflow.llm import exact_dedup, mixing, near_dedup, packing, queries, severity
 from stockflow.llm.tables import sized, stored
 
 
 def keep_ids(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """The documents whose ids aren't in ``dropped``."""
-    return docs.join(sized(stored(dropped.select("doc_id").distinct(), name)), "doc_id", "left_anti").select(*docs.columns)
+    ids = sized(stored(dropped.select("doc_id").distinct(), name))
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are expected to be toxic, judged by a model of the labelled ones."""
+    judged = severity.toxicity(docs, queries.table(spark, sf_dir, "labels"))
+    return keep_ids(docs, judged.where("rejected"), "toxic")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,6 +26,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return keep_ids(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"), "exact-copies")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that share 80 percent of their five-word shingles, keep the one with the smallest id."""
+    return keep_ids(docs, near_dedup.near_duplicates(docs).where("NOT kept"), "near-copies")
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and cut documents so that sources weigh 1, 2, 3, 1, 2, 3 and so on.
 
@@ -39,3 +51,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*docs.columns)
     )
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place the documents' tokens in sequences of 2048."""
+    return packing.pack_documents(docs)
