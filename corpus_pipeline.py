@@ -8,8 +8,11 @@ from stockflow.llm import queries, stages
 from stockflow.llm.tables import stored
 
 STAGES = [
+    ("toxicity", stages.drop_toxic),
     ("exact_dedup", stages.drop_exact_copies),
+    ("near_dedup", stages.drop_near_copies),
     ("source_mix", stages.mix),
+    ("packing", stages.pack),
 ]
 
 
