@@ -44,6 +44,8 @@ def seen_digests(arrivals: DataFrame, folder: str, files_per_batch: int | None =
     for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
         spark.conf.set(key, arrivals.sparkSession.conf.get(key))
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Between batches the state rests in the progress folder, not on the executors' disks.
+    spark.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     reader = spark.readStream.schema(arrivals.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
