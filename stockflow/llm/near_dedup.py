@@ -10,9 +10,9 @@ are confirmed on their full sets.
 A pair with similarity 0.8 shares no band with a probability below 1 in 10 million.
 
 Groups of copies can be huge, so pairs within them are never all listed.  Equal sets are
-represented by one document.  Then every document is linked with its most similar candidate,
-and with the most similar one of other components.  What is left to confirm
-one by one are candidates whose components are still apart.
+represented by one document.  Then every document is confirmed with its most similar candidate,
+and in further rounds with a few more of other components, which joins nearly all of a group.  The
+last round confirms every candidate pair whose components are still apart.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
@@ -33,6 +33,8 @@ HASHES, BANDS, BITS = 128, 32, 4
 LEAST_ESTIMATE = 0.6
 #: Members of one bucket that a task compares with as many others.
 TILE = 8192
+#: Partners that each document is confirmed with, round by round, before all that are left.
+ROUNDS = (1, 8)
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,12 +116,12 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(build, "id long, shingles array<long>")
 
 
-def likely_pairs(members: DataFrame, every: bool) -> DataFrame:
+def likely_pairs(members: DataFrame, most: int | None) -> DataFrame:
     """Candidate pairs (a, b, estimate) of buckets whose members lie in several components.
 
-    ``members`` has key, id, component, packed.  With ``every`` false, each member outside the
-    bucket's largest component is paired with its most similar member of another component;
-    else with all that look similar.  Buckets above TILE members are compared tile by tile.
+    ``members`` has key, id, component, packed.  Each member outside the bucket's largest
+    component is paired with the ``most`` most similar members of other components, or with all that
+    look similar if that is None.  Sets whose sizes differ too much can't be similar.  Buckets above TILE members are compared tile by tile.
     """
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     parts = parts.groupBy("key").agg(
@@ -128,22 +130,23 @@ def likely_pairs(members: DataFrame, every: bool) -> DataFrame:
     tiles = F.ceil(F.col("members") / TILE).cast("int")
     mine = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     dealt = (
-        members.join(parts, "key").withColumn("tiles", tiles).withColumn("mine", mine)
+        members.withColumnRenamed("n", "size").join(parts, "key").withColumn("tiles", tiles).withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("key", F.least("mine", "other").alias("row"), F.greatest("mine", "other").alias("column"),
-                "id", "component", (F.col("component") == F.col("main")).alias("inside"), "packed")
+                "id", "component", (F.col("component") == F.col("main")).alias("inside"), F.col("size").alias("n"), "packed")
     )
 
     def compare(group: pd.DataFrame) -> list[tuple[int, int, float]]:
         packed = np.frombuffer(b"".join(group["packed"]), np.uint64).reshape(len(group), -1)
-        ids, parts = group["id"].to_numpy(), group["component"].to_numpy()
+        ids, parts, size = (group[name].to_numpy() for name in ("id", "component", "n"))
         found = []
         for k in np.flatnonzero(~group["inside"].to_numpy(bool)):
             close = estimates(packed[k], packed)
-            close[parts == parts[k]] = -1
-            for other in np.flatnonzero(close >= LEAST_ESTIMATE) if every else [close.argmax()]:
-                if close[other] >= LEAST_ESTIMATE:
-                    found.append((ids[k], ids[other], close[other]))
+            close[(parts == parts[k]) | (np.minimum(size, size[k]) * 100 < np.maximum(size, size[k]) * 80)] = -1
+            similar = np.flatnonzero(close >= LEAST_ESTIMATE)
+            if most and len(similar) > most:
+                similar = similar[np.lexsort((ids[similar], -close[similar]))[:most]]
+            found += [(ids[k], ids[other], close[other]) for other in similar]
         return found
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,8 +171,9 @@ def likely_pairs(members: DataFrame, every: bool) -> DataFrame:
 
     place = ["key", "row", "column"]
     pairs = dealt.repartition(*place).sortWithinPartitions(*place).mapInPandas(search, "a long, b long, estimate double")
-    if not every:
-        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
+    if most:
+        best = Window.partitionBy("a").orderBy(F.col("estimate").desc(), "b")
+        pairs = pairs.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -196,17 +200,17 @@ def near_duplicates(
     keys = single.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(
-        keys.join(shared, "key", "left_semi").join(single.select("id", "packed"), "id"), "near-buckets"
+        keys.join(shared, "key", "left_semi").join(single.select("id", "n", "packed"), "id"), "near-buckets"
     )
     wanted = stored(buckets.select("id").distinct(), "near-candidates")
     sets = stored(full_sets(texts.join(sized(wanted), "id"), shingle_words).dropDuplicates(["id"]), "near-sets")
 
     links, found = None, None
-    for every in (False, False, True):
+    for most in (*ROUNDS, None):
         members = buckets.withColumn("component", F.col("id")) if found is None else buckets.join(
             found, "id", "left"
         ).withColumn("component", F.coalesce("component", "id"))
-        pairs = stored(likely_pairs(members, every), "near-pairs")
+        pairs = stored(likely_pairs(members, most), "near-pairs")
         more = stored(confirmed(pairs, sets, percent), "near-links")
         links = more if links is None else links.unionByName(more)
         found = stored(components(links), "near-components")
