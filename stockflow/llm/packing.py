@@ -11,6 +11,7 @@ the place of each piece by its length and its number among the pieces of that le
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -29,6 +30,8 @@ SEARCH_STEPS = 3000
 #: Words whose ids a Python worker remembers.
 CACHE_WORDS = 600_000
 _cache: dict[bytes, bytes] = {}
+#: Between an ASCII letter and the punctuation mark that ends its word.
+_MARKS = re.compile(rb"(?<=[a-z])(?=[.,;:!?][\x20\x09-\x0D])")
 
 
 def complete(gap: int, counts: dict[int, int], steps: int = SEARCH_STEPS) -> list[int]:
@@ -87,9 +90,13 @@ def fill_sequences(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tup
 def token_bytes(texts: list[bytes], tokenizer) -> list[bytes]:
     """Ids of each text as little-endian 32-bit numbers.
 
-    The tokenizer never joins text across white space, so each distinct word is encoded once.
+    The tokenizer ignores case and never joins text across white space or from a letter to a
+    punctuation mark, so each distinct word is encoded once.  Texts that may hold the
+    tokenizer's special tokens keep their case, which matters there.
     """
-    words = [text.split() for text in texts]
+    words = [
+        text.split() if b"<|" in text else _MARKS.sub(b" ", text.lower()).split() for text in texts
+    ]
     if len(_cache) > CACHE_WORDS:
         _cache.clear()
     new = [word for word in set().union(*words) if word not in _cache]
