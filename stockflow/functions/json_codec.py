@@ -62,12 +62,15 @@ def parse_object(text: Column, fields: dict[str, str]) -> Column:
 
 
 def closes_object(text: Column) -> Column:
-    """Whether the text ends with ``}`` apart from JSON white space.
+    """Whether no text follows the object apart from JSON white space.
 
-    This rejects the one trailing form the array wrapping lets through:
-    trailing text that starts with ``]``.
+    This rejects the one trailing form the array wrapping lets through, trailing text that
+    starts with ``]``: such a text doesn't parse as the member of an object.
     """
-    return F.endswith(F.rtrim(text, F.lit(_JSON_WS)), F.lit("}"))
+    member = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), "struct<r:variant>", _STRICT_JSON)
+    return F.endswith(F.rtrim(text, F.lit(_JSON_WS)), F.lit("}")) & (
+        ~F.contains(text, F.lit("]")) | member["r"].isNotNull()
+    )
 
 
 def single_object(parsed: Column, closes: Column) -> Column:
@@ -85,10 +88,20 @@ def json_string_member(member: Column) -> Column:
 KEY_FIELDS = {"city": "variant", "product": "variant"}
 
 
+def is_whole(number_text: Column) -> Column:
+    """Whether a number's digits and exponent leave no fraction, however small."""
+    shape = r"^\s*[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*$"
+    fraction = F.regexp_extract(number_text, shape, 2)
+    digits = F.concat(F.regexp_extract(number_text, shape, 1), fraction)
+    power = F.coalesce(F.regexp_extract(number_text, shape, 3).try_cast("int"), F.lit(0))
+    value = F.rtrim(digits, F.lit("0"))
+    return (value == "") | (F.length(digits) - F.length(value) >= F.length(fraction) - power)
+
+
 def whole_int32(number_text: Column) -> Column:
     """A text holding a number, as INT when the number is whole and fits 32 bits."""
     value = number_text.try_cast("decimal(38,18)")
-    fits = (value == F.floor(value)) & value.between(INT32_MIN, INT32_MAX)
+    fits = is_whole(number_text) & (value == F.floor(value)) & value.between(INT32_MIN, INT32_MAX)
     return F.when(fits, value.cast("int"))
 
 

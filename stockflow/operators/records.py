@@ -21,6 +21,7 @@ from stockflow.functions.json_codec import (
     canonical_int_text,
     canonical_key,
     closes_object,
+    is_whole,
     json_string_member,
     parse_object,
     single_object,
@@ -81,7 +82,10 @@ def decode_records(records: DataFrame, member: str, keep: tuple[str, ...] = ())
         *ids, "has_value",
         F.coalesce(F.col("_kf.city"), json_string_member(F.col("_ko.city"))).alias("_city"),
         F.coalesce(F.col("_kf.product"), json_string_member(F.col("_ko.product"))).alias("_product"),
-        F.coalesce(F.col("_vf"), F.col("_vn")).try_cast("decimal(38,18)").alias("_vd"),
+        F.coalesce(
+            F.col("_vf").try_cast("decimal(38,18)"),
+            F.when(is_whole(F.col("_vn")), F.col("_vn").try_cast("decimal(38,18)")),
+        ).alias("_vd"),
     )
     key_ok = F.col("_city").isNotNull() & F.col("_product").isNotNull()
     fits = (F.col("_vd") == F.floor(F.col("_vd"))) & F.col("_vd").between(INT32_MIN, INT32_MAX)

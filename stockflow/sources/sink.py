@@ -67,6 +67,11 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def run_through(rows: DataFrame) -> None:
+    """Compute all rows without writing them."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def batch_path(topic_dir: str, batch_id: int) -> str:
     return f"{topic_dir.rstrip('/')}/batch-{batch_id:012d}"
 
@@ -94,11 +99,14 @@ def as_topic_records(
 def publish_batch(records: DataFrame, topic_dir: str, topic: str, batch_id: int) -> bool:
     """Publish ``key, value`` rows as batch ``batch_id`` of a topic folder.
 
-    Returns false, writing nothing, when the batch was already published.
+    Returns false, writing nothing, when the batch was already published.  Its
+    rows are still computed: a streaming batch that is repeated after a failure
+    must run to its end for its state to be committed.
     """
     spark = records.sparkSession
     final = batch_path(topic_dir, batch_id)
     if path_exists(spark, final):
+        run_through(records)
         return False
     staging = f"{topic_dir.rstrip('/')}/_staging/batch-{batch_id:012d}-{uuid.uuid4().hex}"
     as_topic_records(records, topic, batch_id).write.parquet(staging)

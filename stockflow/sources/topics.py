@@ -103,8 +103,13 @@ def read_topic(spark: SparkSession, path: str, check_schema: bool = True) -> Dat
 def read_topic_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of a topic folder; new files become new micro-batches."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
+    """Streaming read of a topic folder; new files become new micro-batches.
+
+    A file counts whatever its modification time, so restored or copied files aren't skipped.
+    """
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").option(
+        "maxFileAge", "36500d"
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

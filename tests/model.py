@@ -32,7 +32,7 @@ def parse_object(raw):
         return None
     text = bytes(raw).decode("utf-8", "replace")
     try:
-        obj = json.loads(text, parse_constant=_reject)
+        obj = json.loads(text, parse_constant=_reject, parse_float=Decimal)
     except (ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
@@ -57,11 +57,7 @@ def decode_number(raw, member):
         return None
     if isinstance(v, int):
         n = v
-    elif isinstance(v, float):
-        if not v.is_integer():
-            return None
-        n = int(v)
-    elif isinstance(v, str):
+    elif isinstance(v, (str, Decimal)):
         try:
             d = Decimal(v)
         except InvalidOperation:

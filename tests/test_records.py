@@ -77,6 +77,7 @@ def test_encode_stock_records_round_trip(spark, data_dir):
 
 # Made-up values covering the JSON decoding rules, with the number each must give.
 VALUE_CASES = [
+    (b'{"change":5}]x}', None), (b'{"change":5.0000000000000000001}', None), (b'{"change":1e-30}', None),
     (b'{"change":5}', 5), (b'{"change":"5"}', 5), (b'{"change":5.0}', 5), (b'{"change":1e2}', 100),
     (b'{"change":0.5e1}', 5), (b'{"change":1,"change":2}', 2), (b'{"change":5.5}', None),
     (b'{"change":2147483648}', None), (b'{"change":-2147483648}', -2147483648), (b'{"change":true}', None),

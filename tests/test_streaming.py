@@ -163,3 +163,17 @@ def test_bounded_replay_window_matches_exact(spark, data_dir, topics):
     jobs.run_to_end(q)
     expected = rows(levels.batch_stock_levels(spark, data_dir).select("city", "product", "level"))
     assert_same_rows(rows(jobs.current_levels(spark, t["levels"])), expected)
+
+
+def test_restart_after_a_crash_between_publishing_and_committing(spark, data_root, tmp_path):
+    """A batch that was published but not committed runs again on restart and counts once."""
+    data_dir = f"{data_root}/sf0.001"
+    changes = _stage(f"{data_dir}/change_records.parquet", str(tmp_path / "changes"))
+    totals = ensure_dir(spark, str(tmp_path / "totals"))
+    for _ in range(2):
+        jobs.run_to_end(jobs.aggregate_changes_job(spark, changes, totals, str(tmp_path / "progress")))
+        last = max((tmp_path / "progress" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        last.unlink()
+        (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    jobs.run_to_end(jobs.aggregate_changes_job(spark, changes, totals, str(tmp_path / "progress")))
+    assert_same_rows(rows(jobs.current_totals(spark, totals)), rows(levels.sum_changes_by_key(spark, data_dir)))
