@@ -98,6 +98,12 @@ def is_whole(number_text: Column) -> Column:
     return (value == "") | (F.length(digits) - F.length(value) >= F.length(fraction) - power)
 
 
+def long_literal_is_whole(text: Column, member: str) -> Column:
+    """False if the member's number has so many digits that parsing rounds a fraction away."""
+    literal = F.regexp_extract(text, rf'(?s).*"{member}"\s*:\s*(-?\d[\d.eE+-]{{15,}})', 1)
+    return (literal == "") | is_whole(literal)
+
+
 def whole_int32(number_text: Column) -> Column:
     """A text holding a number, as INT when the number is whole and fits 32 bits."""
     value = number_text.try_cast("decimal(38,18)")

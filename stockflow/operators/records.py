@@ -23,6 +23,7 @@ from stockflow.functions.json_codec import (
     closes_object,
     is_whole,
     json_string_member,
+    long_literal_is_whole,
     parse_object,
     single_object,
     utf8_text,
@@ -71,7 +72,7 @@ def decode_records(records: DataFrame, member: str, keep: tuple[str, ...] = ())
         F.when(slow_key, parse_object(F.col("_kt"), KEY_FIELDS)).alias("_kp"),
         closes_object(F.col("_kt")).alias("_kc"),
         F.when(slow_value, parse_object(F.col("_vt"), {member: "string"})).alias("_vp"),
-        closes_object(F.col("_vt")).alias("_vc"),
+        (closes_object(F.col("_vt")) & long_literal_is_whole(F.col("_vt"), member)).alias("_vc"),
     )
     objects = parsed.select(
         *ids, "has_value", "_kf", "_vf",
