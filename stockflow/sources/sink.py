@@ -8,11 +8,12 @@ that is already published is skipped, which makes a replayed micro-batch (as
 ``foreachBatch`` may deliver after a failure) harmless.
 
 Records get the topic layout: ``partition`` is a hash of the key bytes modulo
-the partition count, and ``offset`` is ``batch_id * 2^44`` plus Spark's
-``monotonically_increasing_id`` of the row.  Offsets are therefore unique in
-a topic and grow with batches, so a later record of a key always has the
-larger offset; like a log with compaction they are not dense.  No shuffle
-or sort is needed to number the records.
+the partition count, and ``offset`` is ``batch_id * 2^38`` plus the record's
+position in its batch.  Offsets are therefore unique in a topic and grow with
+batches, so a later record of a key always has the larger offset; like a log
+with compaction they are not dense.  Positions are gapless: rows are written
+once with their place inside their task, tasks are laid end to end by their
+row counts, and no row is shuffled or sorted for it.
 """
 
 from __future__ import annotations
@@ -21,16 +22,14 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockflow.sources.topics import TOPIC_PARTITIONS
 
-# ``monotonically_increasing_id`` is below 2^44 when a batch is written by at
-# most 2^11 tasks (task index in the upper bits, row index in the lower 33).
-# Batches wider than that are coalesced, which is a narrow dependency and so
-# also narrows the stage that computes them; 2^11 keeps that rare.  Batch ids
-# stay below 2^19 before offsets leave the BIGINT range.
-_BATCH_SHIFT = 1 << 44
-_MAX_WRITE_TASKS = 1 << 11
+# A BIGINT offset holds 2^25 batches (32 years of one every 30 seconds) of 2^38 records each.
+_BATCH_SHIFT = 1 << 38
+# ``monotonically_increasing_id`` holds the row's place in its task in the lower 33 bits.
+_ROW_MASK = (1 << 33) - 1
 
 
 def _fs(spark: SparkSession, path: str):
@@ -81,16 +80,32 @@ def topic_partition(key: Column, partitions: int = TOPIC_PARTITIONS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
+def with_positions(records: DataFrame, rows_dir: str) -> DataFrame:
+    """Number ``key, value`` rows from 0 without gaps; writes them once to ``rows_dir``."""
+    records.select(
+        "key", "value", F.spark_partition_id().alias("_task"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)).alias("_row"),
+    ).write.parquet(rows_dir)
+    rows = records.sparkSession.read.schema(
+        "key binary, value binary, _task int, _row bigint"
+    ).parquet(rows_dir)
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_task").agg(F.count("*").alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
+    )
+    # One short row per writing task, so the broadcast is small at any data size.
+    numbered = rows.join(F.broadcast(starts), "_task")
+    return numbered.select("key", "value", (F.col("_start") + F.col("_row")).alias("position"))
+
+
 def as_topic_records(
-    records: DataFrame, topic: str, batch_id: int, partitions: int = TOPIC_PARTITIONS
+    numbered: DataFrame, topic: str, batch_id: int, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """Give ``key, value`` rows the topic layout (partition, offset, timestamp)."""
-    narrowed = records.select("key", "value").coalesce(_MAX_WRITE_TASKS)
-    return narrowed.select(
+    """Give ``key, value, position`` rows the topic layout (partition, offset, timestamp)."""
+    return numbered.select(
         "key", "value", F.lit(topic).alias("topic"),
         topic_partition(F.col("key"), partitions).alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_SHIFT) + F.monotonically_increasing_id())
-        .alias("offset"),
+        (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_SHIFT) + F.col("position")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -109,7 +124,8 @@ def publish_batch(records: DataFrame, topic_dir: str, topic: str, batch_id: int)
         run_through(records)
         return False
     staging = f"{topic_dir.rstrip('/')}/_staging/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-    as_topic_records(records, topic, batch_id).write.parquet(staging)
+    as_topic_records(with_positions(records, f"{staging}-rows"), topic, batch_id).write.parquet(staging)
+    delete_own_path(spark, f"{staging}-rows")
     if not rename_path(spark, staging, final):
         delete_own_path(spark, staging)
         return False

@@ -10,6 +10,7 @@ cast or a column of nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -46,6 +47,10 @@ LEVELS_TOPIC = "inventory.levels"
 TOPIC_PARTITIONS = 12
 
 
+# Session setting: tasks that decode a topic, for topics stored as a few large row groups.
+SCAN_PARTITIONS = "stockflow.scan.partitions"
+
+
 class TopicSchemaError(ValueError):
     """Raised when topic files do not carry the declared record schema."""
 
@@ -55,12 +60,21 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+# Files whose footers were already checked in this process.
+_checked_files: set[str] = set()
+
+
 def check_topic_files(spark: SparkSession, path: str) -> None:
-    """Fail unless every file under ``path`` has the declared column types.
+    """Fail unless the files under ``path`` have the declared column types.
 
     Footers of all files are merged, so a file with a conflicting type fails
-    the merge and a missing or retyped column is reported here.
+    the merge and a missing or retyped column is reported here.  A folder
+    without new files since its last check is not read again.
     """
+    listing = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    files = set(listing.inputFiles())
+    if files and files <= _checked_files:
+        return
     try:
         found = (
             spark.read.option("mergeSchema", "true")
@@ -79,25 +93,36 @@ def check_topic_files(spark: SparkSession, path: str) -> None:
                 f"{path}: column {field.name} is {types[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    _checked_files.update(files)
+
 
+def positioned(records: DataFrame) -> DataFrame:
+    """Fail on a record without ``partition`` or ``offset``.
 
-def read_topic(spark: SparkSession, path: str, check_schema: bool = True) -> DataFrame:
+    Every record has both, so a null shows a file that lacks the column: merged
+    footers hide that when other files of the folder have it.
+    """
+    return records.withColumns({
+        name: F.coalesce(name, F.raise_error(F.lit(f"a topic file lacks the column {name}")).cast(kind))
+        for name, kind in (("partition", "int"), ("offset", "bigint"))
+    })
+
+
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic file or folder with the declared record schema.
 
-    When the files yield fewer input splits than the cluster has task slots
-    (a few large row groups), the records are spread over the slots by a hash
-    of ``(partition, offset)`` so that decoding uses every slot.  That hash
-    also puts replayed copies of a record together, so the replay-removing
-    aggregation downstream reuses this partitioning instead of shuffling
-    again.  Inputs with enough splits are left as read.
+    A topic stored as a few large row groups gives few scan tasks.  For such
+    input, set ``stockflow.scan.partitions``: records are then spread over that
+    many tasks by a hash of ``(partition, offset)`` before they are decoded.
+    That hash also puts replayed copies together, so the replay-removing
+    aggregation downstream needs no shuffle of its own.
     """
-    if check_schema:
-        check_topic_files(spark, path)
-    df = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots, "partition", "offset")
-    return df
+    check_topic_files(spark, path)
+    df = positioned(
+        spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    )
+    spread = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(spread), "partition", "offset") if spread else df
 
 
 def read_topic_stream(
@@ -112,7 +137,7 @@ def read_topic_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return positioned(reader.parquet(path))
 
 
 def read_kafka_stream(

@@ -52,25 +52,15 @@ AVAILABLE_NOW = "available_now"
 
 
 def change_stream(
-    spark: SparkSession, changes_dir: str, max_files: int | None = None,
-    replay_window: str | None = None,
+    spark: SparkSession, changes_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Valid change records of a topic folder as a stream, each record once.
 
-    By default replayed deliveries are removed exactly, which keeps one state
-    row per record for the life of the job.  With ``replay_window`` (such as
-    ``"4 days"``) the state only spans that much event time: a copy is
-    recognised when it arrives within the window of the newest timestamp
-    seen, and records stamped further back than the window are dropped as
-    late.  Choose the window above both the replay delay and the lateness of
-    the topic.
+    Replays may come at any delay, so replay removal keeps one state row per
+    record for the life of the job.
     """
     decoded = decode_records(read_topic_stream(spark, changes_dir, max_files), CHANGE_MEMBER)
     changes = valid_changes(decoded)
-    if replay_window:
-        return changes.withWatermark("timestamp", replay_window).dropDuplicatesWithinWatermark(
-            ["partition", "offset"]
-        )
     return changes.dropDuplicates(["partition", "offset"])
 
 
@@ -138,14 +128,13 @@ def aggregate_changes_job(
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
-    replay_window: str | None = None,
 ) -> StreamingQuery:
     """Stream the changes topic into a totals topic of per-key running totals.
 
     Every micro-batch publishes one record per key it touched, carrying the
     key's wrapped 32-bit total after that batch.
     """
-    changes = change_stream(spark, changes_dir, max_files_per_trigger, replay_window)
+    changes = change_stream(spark, changes_dir, max_files_per_trigger)
     totals = changes.groupBy(*KEY).agg(F.sum(F.col("qty").cast("bigint")).alias("exact"))
     totals = totals.select(*KEY, wrap_int32(F.col("exact")).alias("total"))
 
@@ -202,14 +191,13 @@ def fused_levels_job(
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
-    replay_window: str | None = None,
 ) -> StreamingQuery:
     """One query from the stock and changes topics to totals and level topics.
 
     Changes are summed, stock is read as a table; each micro-batch publishes
     the touched keys' totals and levels (a null level is a tombstone).
     """
-    changes = change_stream(spark, changes_dir, max_files_per_trigger, replay_window)
+    changes = change_stream(spark, changes_dir, max_files_per_trigger)
     stock = table_stream(spark, stock_dir, AMOUNT_MEMBER, max_files_per_trigger)
     joined = join_sides({"change": changes, "stock": stock}, summed=("change",))
     total = F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact")))

@@ -12,7 +12,8 @@ from stockflow.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", app_name="stockflow-tests", shuffle_partitions=8)
+    session = get_session("local[4]", app_name="stockflow-tests", shuffle_partitions=8,
+                          extra_conf={"stockflow.scan.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockflow-tests-"))

@@ -176,3 +176,29 @@ def test_read_fails_on_other_schema(spark, tmp_path):
     pq.write_table(table.drop(["offset"]), tmp_path / "bad.parquet")
     with pytest.raises(TopicSchemaError):
         read_topic(spark, str(tmp_path))
+
+
+def test_a_file_without_offsets_fails_in_a_mixed_folder(spark, tmp_path):
+    """Merged footers hide the missing column; both kinds of read must still fail."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from stockflow.sources.topics import read_topic, read_topic_stream
+
+    # Made-up topic files.
+    table = pa.table({
+        "key": pa.array([b"k"]), "value": pa.array([b"v"]), "topic": ["t"],
+        "partition": pa.array([0], pa.int32()), "offset": pa.array([1], pa.int64()),
+        "timestamp": pa.array([0], pa.timestamp("us", tz="UTC")),
+    })
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    pq.write_table(table, topic / "good.parquet")
+    assert read_topic(spark, str(topic)).count() == 1
+    pq.write_table(table.drop(["offset"]), topic / "short.parquet")
+    with pytest.raises(Exception, match="lacks the column offset"):
+        read_topic(spark, str(topic)).collect()
+    stream = read_topic_stream(spark, str(topic)).writeStream.format("noop").option(
+        "checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start()
+    with pytest.raises(Exception, match="lacks the column offset"):
+        stream.awaitTermination()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -153,18 +155,6 @@ def test_stream_read_equals_batch_read(spark, data_dir, topics):
     assert streamed.exceptAll(batch).count() == 0
 
 
-def test_bounded_replay_window_matches_exact(spark, data_dir, topics):
-    """With a window above the topic's lateness, bounded replay removal gives the same levels."""
-    if data_dir.endswith("odd"):
-        pytest.skip("the odd copy arrives shuffled across the whole month, beyond any replay window")
-    t = topics
-    q = jobs.fused_levels_job(spark, t["stock"], t["changes"], t["totals"], t["levels"],
-                              f"{t['root']}/ck-window", max_files_per_trigger=1, replay_window="10 days")
-    jobs.run_to_end(q)
-    expected = rows(levels.batch_stock_levels(spark, data_dir).select("city", "product", "level"))
-    assert_same_rows(rows(jobs.current_levels(spark, t["levels"])), expected)
-
-
 def test_restart_after_a_crash_between_publishing_and_committing(spark, data_root, tmp_path):
     """A batch that was published but not committed runs again on restart and counts once."""
     data_dir = f"{data_root}/sf0.001"
@@ -177,3 +167,25 @@ def test_restart_after_a_crash_between_publishing_and_committing(spark, data_roo
         (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
     jobs.run_to_end(jobs.aggregate_changes_job(spark, changes, totals, str(tmp_path / "progress")))
     assert_same_rows(rows(jobs.current_totals(spark, totals)), rows(levels.sum_changes_by_key(spark, data_dir)))
+
+
+def test_late_stock_does_not_replace_newer_stock(spark, tmp_path):
+    """Made-up records: stock 50 at offset 10, then 7 at offset 5 in a later batch, and two changes of 1."""
+    spec = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+    def arrive(side, offset, value):
+        row = (b'{"city":"c","product":"p"}', value, side, 0, offset, dt.datetime(2026, 3, 1, 0, offset))
+        spark.createDataFrame([row], spec).coalesce(1).write.mode("append").parquet(str(tmp_path / side))
+
+    def catch_up():
+        jobs.run_to_end(tables.level_history_stream_job(
+            spark, str(tmp_path / "stock"), str(tmp_path / "changes"), str(tmp_path / "out"), str(tmp_path / "progress")))
+
+    arrive("stock", 10, b'{"amount":50}')
+    arrive("changes", 20, b'{"change":1}')
+    catch_up()
+    arrive("stock", 5, b'{"amount":7}')
+    arrive("changes", 21, b'{"change":1}')
+    catch_up()
+    last = tables.read_emitted(spark, str(tmp_path / "out")).where("topic = 'changes' and offset = 21")
+    assert [r.level for r in last.collect()] == [52]
