@@ -79,9 +79,11 @@ def stock_movement_between_times(
     Both instants come out of a single aggregation: each record feeds the
     sums and latest-stock picks of every instant it precedes.
     """
-    changes = unique_changes(spark, data_dir, columns=("city", "product", "qty", "timestamp"))
-    stock = table_records(spark, data_dir, STOCK_RECORDS)
     instants = {"t1": F.to_timestamp(F.lit(t1)), "t2": F.to_timestamp(F.lit(t2))}
+    counted = F.col("timestamp") < F.greatest(*instants.values())
+    columns = ("city", "product", "qty", "timestamp")
+    changes = unique_changes(spark, data_dir, columns=columns, where=counted)
+    stock = table_records(spark, data_dir, STOCK_RECORDS, where=counted)
     tagged = changes.select(
         *KEY, F.lit(True).alias("is_change"), "qty", "offset", "timestamp"
     ).unionByName(

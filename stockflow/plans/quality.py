@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from stockflow.operators.records import KEY, keyed_records, unique_records
 from stockflow.operators.scans import prior_max
 from stockflow.plans.inputs import decoded, raw_records
+from stockflow.session import reliable_checkpoint
 from stockflow.sources.topics import CHANGE_RECORDS, STOCK_RECORDS, TOTAL_RECORDS, table_path
 
 ALL_TABLES = (CHANGE_RECORDS, STOCK_RECORDS, TOTAL_RECORDS)
@@ -114,32 +115,29 @@ def duplicate_delivery_report(
 ) -> DataFrame:
     """Per topic: stored rows, distinct records, replays, and copies that disagree.
 
-    Copies are compared through two independent 64/32-bit hashes of every
-    column (with explicit null markers, so nulls compare equal); a record
-    whose copies disagree shows as differing hashes.  With ``fail_on_conflict``
-    the report is checked and a conflict raises :class:`DuplicateConflictError`.
+    Rows are counted by id first.  Only ids that occur more than once are read
+    again with all columns, and compared exactly (nulls equal nulls).  With
+    ``fail_on_conflict`` a conflict raises :class:`DuplicateConflictError`.
     """
-    parts = None
+    record = ["topic", "partition", "offset"]
+    raw = None
     for table in ALL_TABLES:
-        raw = spark.read.parquet(table_path(data_dir, table))
-        cols = [F.col(c) for c in raw.columns]
-        nulls = [F.isnull(c) for c in cols]
-        rows = raw.select(
-            "topic", "partition", "offset",
-            F.xxhash64(*cols, *nulls).alias("_h1"), F.hash(*cols, *nulls).alias("_h2"),
-        )
-        parts = rows if parts is None else parts.unionByName(rows)
-    per_record = parts.groupBy("topic", "partition", "offset").agg(
-        F.count("*").alias("_rows"),
-        ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("_conflict"),
+        rows = spark.read.parquet(table_path(data_dir, table))
+        raw = rows if raw is None else raw.unionByName(rows, allowMissingColumns=True)
+    per_record = raw.groupBy(*record).agg(F.count("*").alias("_rows"))
+    repeated = per_record.where(F.col("_rows") > 1).select(*record)
+    versions = raw.join(repeated, record, "left_semi").distinct().groupBy(*record).count()
+    conflicts = versions.where(F.col("count") > 1).groupBy("topic").agg(F.count("*").alias("_conflicts"))
+    counts = per_record.groupBy("topic").agg(
+        F.sum("_rows").alias("n_rows"), F.count("*").alias("n_records")
+    )
+    report = counts.join(conflicts, "topic", "left").select(
+        "topic", "n_rows", "n_records", (F.col("n_rows") - F.col("n_records")).alias("n_replayed"),
+        F.coalesce("_conflicts", F.lit(0).cast("bigint")).alias("n_conflicts"),
     )
-    report = per_record.groupBy("topic").agg(
-        F.sum("_rows").alias("n_rows"),
-        F.count("*").alias("n_records"),
-        F.count_if("_conflict").alias("n_conflicts"),
-    ).withColumn("n_replayed", F.col("n_rows") - F.col("n_records"))
-    report = report.select("topic", "n_rows", "n_records", "n_replayed", "n_conflicts")
     if fail_on_conflict:
+        # Computed once, for the check and for the caller.
+        report = reliable_checkpoint(report)
         check_no_conflicts(report)
     return report
 

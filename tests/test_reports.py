@@ -5,6 +5,9 @@ from __future__ import annotations
 import collections
 
 import model
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from helpers import assert_same_rows, rows
 
 from stockflow.plans import history, quality, reports
@@ -137,6 +140,37 @@ def test_stock_level_changelog(spark, data_dir):
     assert_same_rows(rows(history.stock_level_changelog(spark, data_dir)), expected)
 
 
+def test_differing_copies_are_an_error(spark, data_root, tmp_path):
+    """Two deliveries of one record that differ only in their value bytes are reported."""
+    for table in ("change_records", "stock_records", "total_records"):
+        src = pq.read_table(f"{data_root}/sf0.001/{table}.parquet")
+        if table == "stock_records":
+            row = src.slice(0, 1)
+            made_up = row.set_column(row.schema.get_field_index("value"), "value", pa.array([b"other"], pa.binary()))
+            src = pa.concat_tables([src, made_up.cast(src.schema)])
+        pq.write_table(src, tmp_path / f"{table}.parquet")
+    with pytest.raises(quality.DuplicateConflictError):
+        quality.duplicate_delivery_report(spark, str(tmp_path))
+    report = quality.duplicate_delivery_report(spark, str(tmp_path), fail_on_conflict=False)
+    assert {r.topic: r.n_conflicts for r in report.collect()} == {
+        "inventory.changes": 0, "inventory.stock": 1, "inventory.totals": 0}
+
+
+def test_one_future_record_does_not_merge_blocks(spark):
+    """A record stamped far ahead leaves the following ones spread over bounded blocks."""
+    from stockflow.operators import changelog
+
+    rec = "struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,city:string,product:string,qty:int>"
+    row = ("struct('t' topic, 0 partition, id offset, timestamp_seconds(if(id = 0, 4000000000, id)) timestamp,"
+           " 'c' city, 'p' product, cast(1 as int) qty)")
+    changes = spark.range(4000).selectExpr(f"cast({row} as {rec}) r").select("r.*")
+    out = changelog.stock_level_changelog(changes, changes.where("false"), blocks=8)
+    assert sorted(r.level for r in out.select("level").collect()) == list(range(1, 4001))
+    sizes = [r["count"] for r in changelog.merged_blocks(changes, changes.where("false"), blocks=8)
+             .groupBy("_blk").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+
+
 def test_histories_with_tiny_blocks(spark, data_dir):
     """Force many blocks per key so the carry between blocks is exercised."""
     from stockflow.operators import changelog
@@ -151,7 +185,7 @@ def test_histories_with_tiny_blocks(spark, data_dir):
     totals = changelog.running_total_changelog(changes.drop("topic"), block_size=3)
     expected = [(p, o, model.micros(t), c, pr, tot) for p, o, t, c, pr, tot in model.running_totals(c_model)]
     assert_same_rows(rows(totals), expected)
-    levels = changelog.stock_level_changelog(changes, stock, block_size=3, block_micros=3_600_000_000)
+    levels = changelog.stock_level_changelog(changes, stock, block_size=3, blocks=7)
     expected = [(tp, p, o, model.micros(t), c, pr, lv) for tp, p, o, t, c, pr, lv in model.level_history(c_model, s_model)]
     assert_same_rows(rows(levels), expected)
 
