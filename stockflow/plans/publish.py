@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,18 @@ from stockflow.functions.int32 import combine_level, wrap_int32
 from stockflow.functions.json_codec import encode_int_value, encode_key
 from stockflow.operators.records import (
     AMOUNT_MEMBER,
+    CHANGE_MEMBER,
     KEY,
     decode_records,
     keyed_records,
+    valid_changes,
 )
 from stockflow.operators.tables import join_sides
 from stockflow.plans.inputs import raw_records
 from stockflow.plans.levels import batch_stock_levels
 from stockflow.session import reliable_checkpoint, work_dir
-from stockflow.sources.sink import publish_batch
-from stockflow.sources.topics import LEVELS_TOPIC, STOCK_RECORDS, read_topic
+from stockflow.sources.sink import delete_own_path, path_exists, publish_batch, rename_path
+from stockflow.sources.topics import CHANGE_RECORDS, LEVELS_TOPIC, STOCK_RECORDS, read_topic
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -72,91 +76,116 @@ def write_keyed_topic(
     topic_dir = topic_dir or work_dir(spark, "levels-topic")
     records = level_records(batch_stock_levels(spark, data_dir))
     publish_batch(records, topic_dir, LEVELS_TOPIC, batch_id)
-    publish_batch(records, topic_dir, LEVELS_TOPIC, batch_id)
     return read_topic(spark, topic_dir).select("key", "value", "partition")
 
 
-# Hash buckets of the level-state table: an upsert rewrites only touched buckets.
-STATE_BUCKETS = 64
+def roll_up_topic(records: DataFrame, cutoff: str, topic_dir: str) -> DataFrame:
+    """Replace a changes topic's records before ``cutoff`` by one balance per key, in a new folder.
 
+    Later records are copied unchanged, bad ones included.  A balance takes key
+    bytes and position from the key's last replaced record, and its value is
+    the wrapped sum of the replaced changes.  Replayed copies count once.  The
+    new topic appears in ``topic_dir`` whole or not at all.
+    """
+    spark = records.sparkSession
+    old = F.col("timestamp") < F.to_timestamp(F.lit(cutoff))
+    changes = valid_changes(decode_records(records.where(old), CHANGE_MEMBER, keep=("key",)))
+    last = F.max_by(F.struct("partition", "offset", "timestamp", "topic", "key"), "offset")
+    balances = changes.dropDuplicates(["partition", "offset"]).groupBy(*KEY).agg(
+        last.alias("last"), wrap_int32(F.sum(F.col("qty").cast("bigint"))).alias("balance")
+    ).select("last.*", encode_int_value(CHANGE_MEMBER, "balance").alias("value"))
+    kept = records.where(~old).dropDuplicates(["partition", "offset"])
+    staging = f"{topic_dir.rstrip('/')}-staging-{uuid.uuid4().hex}"
+    kept.select(*RECORD_COLUMNS).unionByName(balances.select(*RECORD_COLUMNS)).write.parquet(staging)
+    if not rename_path(spark, staging, topic_dir):
+        delete_own_path(spark, staging)
+        raise FileExistsError(f"{topic_dir} already holds a topic")
+    return read_topic(spark, topic_dir)
+
+
+ROLL_UP_CUTOFF = "2026-03-16T00:00:00Z"
+
+
+def job_roll_up_changes(
+    spark: SparkSession, data_dir: str, cutoff: str = ROLL_UP_CUTOFF, topic_dir: str | None = None
+) -> DataFrame:
+    """A shorter changes topic that gives the same totals: one opening balance per key."""
+    topic_dir = topic_dir or work_dir(spark, "rolled-up-changes")
+    rolled = roll_up_topic(raw_records(spark, data_dir, CHANGE_RECORDS), cutoff, topic_dir)
+    return rolled.select("partition", "offset", "timestamp", "key", "value")
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("city", "product"), F.lit(STATE_BUCKETS)).cast("int").alias("bucket")
 
+# The level state is a folder of numbered versions.  Each adds one row per key its
+# batch touched, and the ids of the change records it applied.
+STATE_SCHEMA = "city string, product string, total int, n_changes bigint, stock_offset bigint, amount int"
 
-def _key_deltas(changes: DataFrame, stock: DataFrame) -> DataFrame:
-    joined = join_sides({"change": changes, "stock": stock}, summed=("change",))
-    return joined.select(
-        *KEY,
-        F.coalesce(F.col("change_exact"), F.lit(0)).alias("d_exact"),
-        F.col("change_count").alias("d_n"),
-        F.col("stock").alias("d_amount"),
-        F.col("stock_offset").alias("d_offset"),
-    )
 
+def _versions(spark: SparkSession, state_dir: str, part: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{state_dir.rstrip('/')}/v-*/{part}")
 
-def write_level_state(changes: DataFrame, stock: DataFrame, state_dir: str, ledger_dir: str) -> None:
-    """Create the per-key level state from a first batch of records.
 
-    ``changes``: unique valid change records; ``stock``: keyed stock records.
-    The state holds, per key, the wrapped total and change count, and the
-    latest stock record's offset and amount.  The ledger keeps the ids of
-    applied change records, so a replayed record in a later batch is not
-    counted twice.
-    """
-    deltas = _key_deltas(changes, stock)
-    state = deltas.select(
-        *KEY,
-        F.when(F.col("d_n") > 0, wrap_int32(F.col("d_exact"))).alias("total"),
-        F.col("d_n").alias("n_changes"),
-        F.col("d_offset").alias("stock_offset"),
-        F.col("d_amount").alias("amount"),
-        _bucket(),
+def _version_path(state_dir: str, version: int) -> str:
+    return f"{state_dir.rstrip('/')}/v-{version:012d}"
+
+
+def _save_version(spark: SparkSession, state_dir: str, version: int, levels: DataFrame, ids: DataFrame) -> None:
+    """Write levels and applied ids, then show both with one rename."""
+    staging = f"{state_dir.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    levels.write.parquet(f"{staging}/levels")
+    # Files that cover narrow offset ranges let later batches skip most of the ids.
+    ids.repartitionByRange("offset").sortWithinPartitions("offset").write.parquet(f"{staging}/applied")
+    if not rename_path(spark, staging, _version_path(state_dir, version)):
+        delete_own_path(spark, staging)
+        raise FileExistsError(f"another job has written version {version} of {state_dir}")
+
+
+def _merged_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row per key over all versions: totals add up, the latest stock record counts."""
+    return _versions(spark, state_dir, "levels", STATE_SCHEMA).groupBy(*KEY).agg(
+        wrap_int32(F.sum(F.col("total").cast("bigint"))).alias("total"),
+        F.sum("n_changes").alias("n_changes"),
+        F.max("stock_offset").alias("stock_offset"),
+        F.max_by("amount", "stock_offset").alias("amount"),
     )
-    state.write.mode("overwrite").partitionBy("bucket").parquet(state_dir)
-    changes.select("partition", "offset").write.mode("overwrite").parquet(ledger_dir)
 
 
-def upsert_level_state(changes: DataFrame, stock: DataFrame, state_dir: str, ledger_dir: str) -> None:
-    """Merge a new batch of records into the saved state, rewriting touched buckets only.
+def upsert_level_state(changes: DataFrame, stock: DataFrame, state_dir: str) -> None:
+    """Merge a batch of records into the saved per-key state; the first batch creates it.
 
-    Changes already in the ledger are skipped; a stock record replaces the
-    saved one only when its offset is larger.
+    ``changes``: unique valid change records; ``stock``: keyed stock records.
+    Only rows of touched keys are written.  Changes applied before are skipped,
+    and a stock record counts only if its offset is the key's largest.  Levels
+    and applied ids appear together, so a batch repeated after a crash is
+    counted once.
     """
     spark = changes.sparkSession
-    ledger = spark.read.parquet(ledger_dir)
-    fresh = changes.join(ledger, ["partition", "offset"], "left_anti")
-    deltas = _key_deltas(fresh, stock).select("*", _bucket())
-    deltas = reliable_checkpoint(deltas)
-    # At most STATE_BUCKETS values: the bucket ids touched by this batch.
-    touched = [r.bucket for r in deltas.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = spark.read.parquet(state_dir).where(F.col("bucket").isin(touched))
-    merged = old.join(deltas, [*KEY, "bucket"], "full_outer")
-    n = F.coalesce(F.col("n_changes"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))
-    exact = F.coalesce(F.col("total").cast("bigint"), F.lit(0)) + F.coalesce(F.col("d_exact"), F.lit(0))
-    newer = F.col("d_offset").isNotNull() & (
-        F.col("stock_offset").isNull() | (F.col("d_offset") > F.col("stock_offset"))
-    )
-    state = merged.select(
+    version = 0
+    while path_exists(spark, _version_path(state_dir, version)):
+        version += 1
+    fresh = reliable_checkpoint(changes.select(*KEY, "qty", "partition", "offset"))
+    if version:
+        low, high = fresh.agg(F.min("offset"), F.max("offset")).first()
+        applied = _versions(spark, state_dir, "applied", "partition int, offset bigint")
+        applied = applied.where(F.col("offset").between(low, high))
+        fresh = fresh.join(applied, ["partition", "offset"], "left_anti")
+    joined = join_sides({"change": fresh, "stock": stock}, summed=("change",))
+    levels = joined.select(
         *KEY,
-        F.when(n > 0, wrap_int32(exact)).alias("total"),
-        n.alias("n_changes"),
-        F.when(newer, F.col("d_offset")).otherwise(F.col("stock_offset")).alias("stock_offset"),
-        F.when(newer, F.col("d_amount")).otherwise(F.col("amount")).alias("amount"),
-        "bucket",
+        F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact"))).alias("total"),
+        F.col("change_count").alias("n_changes"), "stock_offset", F.col("stock").alias("amount"),
     )
-    state = reliable_checkpoint(state)
-    state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(state_dir)
-    fresh.select("partition", "offset").write.mode("append").parquet(ledger_dir)
+    _save_version(spark, state_dir, version, levels, fresh.select("partition", "offset"))
+
+
+def compact_level_state(spark: SparkSession, state_dir: str, new_dir: str) -> None:
+    """Fold all versions of a level state into the first version of a new folder."""
+    applied = _versions(spark, state_dir, "applied", "partition int, offset bigint")
+    _save_version(spark, new_dir, 0, _merged_state(spark, state_dir), applied)
 
 
 def read_level_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The saved state shown as levels: ``city, product, total, amount, level``."""
-    state = spark.read.parquet(state_dir)
+    state = _merged_state(spark, state_dir)
     return state.where(F.col("total").isNotNull() | F.col("amount").isNotNull()).select(
         *KEY, "total", "amount", combine_level(F.col("total"), F.col("amount")).alias("level")
     )
