@@ -40,19 +40,16 @@ def amount(n):
 
 # (table, key bytes, value bytes) in log order.
 LOG = [
-    # Two example cases: a keyed sum, and an outer join of stock with totals.
-    ("change_records", key("Volsk", "vodka"), change(20)),
-    ("change_records", key("Volsk", "vodka"), change(-15)),
-    ("change_records", key("Syzran", "pivo"), change(-10)),
-    ("change_records", key("Syzran", "vino"), change(-19)),
-    ("stock_records", key("Samara", "hleb"), amount(20)),
-    ("stock_records", key("Samara", "moloko"), amount(40)),
-    ("stock_records", key("Saratov", "moloko"), amount(15)),
-    ("stock_records", key("Togliatti", "sahar"), amount(100)),
-    ("change_records", key("Samara", "hleb"), change(-19)),
-    ("change_records", key("Samara", "moloko"), change(18)),
-    ("change_records", key("Saratov", "moloko"), change(-5)),
-    ("change_records", key("Pskov", "sol"), change(25)),
+    # A sum per key; then keys with stock and changes, stock only, and changes only.
+    ("change_records", key("Aldby", "lamp"), change(14)),
+    ("change_records", key("Aldby", "lamp"), change(-6)),
+    ("change_records", key("Corlee", "rope"), change(-3)),
+    ("stock_records", key("Denford", "tea"), amount(30)),
+    ("change_records", key("Denford", "tea"), change(-12)),
+    ("stock_records", key("Denford", "salt"), amount(25)),
+    ("change_records", key("Denford", "salt"), change(9)),
+    ("stock_records", key("Fenwick", "flour"), amount(70)),
+    ("change_records", key("Glanton", "jam"), change(16)),
     # Identical changes both count.
     ("change_records", key("R1", "p"), change(5)),
     ("change_records", key("R1", "p"), change(5)),
@@ -95,9 +92,8 @@ LOG = [
 ]
 
 EXPECTED_LEVELS = {
-    ("Volsk", "vodka"): 5, ("Syzran", "pivo"): -10, ("Syzran", "vino"): -19,
-    ("Samara", "hleb"): 1, ("Samara", "moloko"): 58, ("Saratov", "moloko"): 10,
-    ("Togliatti", "sahar"): 100, ("Pskov", "sol"): 25,
+    ("Aldby", "lamp"): 8, ("Corlee", "rope"): -3, ("Denford", "tea"): 18,
+    ("Denford", "salt"): 34, ("Fenwick", "flour"): 70, ("Glanton", "jam"): 16,
     ("R1", "p"): 10, ("R3", "p"): 31, ("R4", "p"): -1, ("R7", "p"): 6, ("R9", "p"): 3,
     ("R10b", "p"): 4, ("R12", "p"): -2147483648, ("Самара", "p"): 1,
     ("Samara", "x"): 1, ("samara", "x"): 1, ("R14", "p"): 2, ("R6", "p"): 10,
@@ -164,10 +160,9 @@ def test_streaming_join_of_stock_and_changes_read_as_a_table(spark, rules_dir):
     lv = ensure_dir(spark, f"{root}/levels")
     jobs.run_to_end(jobs.join_stock_job(spark, stock, totals, lv, f"{root}/ck"))
     got = {(c, p): level for c, p, level in rows(jobs.current_levels(spark, lv))}
-    assert got[("Samara", "hleb")] == 1
-    assert got[("Samara", "moloko")] == 58
-    assert got[("Saratov", "moloko")] == 10
-    assert got[("Togliatti", "sahar")] == 100
-    assert got[("Pskov", "sol")] == 25
-    # Read as a table, only the latest change counts: 20 then -15 gives -15.
-    assert got[("Volsk", "vodka")] == -15
+    assert got[("Denford", "tea")] == 18
+    assert got[("Denford", "salt")] == 34
+    assert got[("Fenwick", "flour")] == 70
+    assert got[("Glanton", "jam")] == 16
+    # Read as a table, only the latest change counts: 14 then -6 gives -6.
+    assert got[("Aldby", "lamp")] == -6
