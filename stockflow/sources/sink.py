@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names in a folder that match a glob pattern; none if the folder is missing."""
+    fs, hpath = _fs(spark, f"{folder.rstrip('/')}/{pattern}")
+    return sorted(status.getPath().getName() for status in fs.globStatus(hpath) or [])
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically rename ``src`` to ``dst``; false when ``dst`` already exists."""
     fs, hsrc = _fs(spark, src)

@@ -9,6 +9,8 @@ cast or a column of nulls.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -145,8 +147,8 @@ def read_kafka_stream(
 ) -> DataFrame:
     """Stream a Kafka topic with the same record layout as a topic folder.
 
-    Needs Spark's Kafka connector on the classpath; the rest of the library
-    is indifferent to whether records come from Kafka or from files.
+    Needs Spark's Kafka connector on the classpath.  The streaming jobs take the
+    result wherever they take a topic folder.
     """
     return (
         spark.readStream.format("kafka")
@@ -158,6 +160,15 @@ def read_kafka_stream(
     )
 
 
+def kafka_publisher(bootstrap_servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A publish target for the streaming jobs that writes to a Kafka topic.
+
+    A batch repeated after a failure is written again; its records carry the same
+    totals or levels, so readers that take the latest record per key are unaffected.
+    """
+    return lambda records, batch_id: write_kafka(records, bootstrap_servers, topic)
+
+
 def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Write ``key, value`` records to a Kafka topic (batch); needs the Kafka connector."""
     (

@@ -7,7 +7,12 @@ The jobs mirror the inventory pipeline:
 * :func:`join_stock_job` reads the stock topic and a running-totals topic as
   tables and publishes a level changelog (with tombstones);
 * :func:`fused_levels_job` does both in one query;
-* :func:`run_staged_levels` links the first two through the totals topic.
+* :func:`run_staged_levels` links the first two through the totals topic, one
+  after the other; :func:`start_staged_levels` runs them side by side.
+
+Wherever a job reads a topic it takes a topic folder or any stream of records
+with the topic layout, such as a Kafka topic.  Wherever it publishes one it takes
+a topic folder or a function ``(records, batch_id)`` that writes ``key, value`` rows.
 
 A table-to-table outer join of two streaming aggregates is not supported by
 Structured Streaming, so every job unions its inputs (tagged by side) and
@@ -24,6 +29,8 @@ published whole and idempotently (see :mod:`stockflow.sources.sink`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,28 +54,42 @@ from stockflow.sources.topics import (
     read_topic,
     read_topic_stream,
 )
+from stockflow.streaming.level_table import LevelTable
 
 AVAILABLE_NOW = "available_now"
 
+Source = str | DataFrame
+Target = str | Callable[[DataFrame, int], object]
+
+
+def _records(spark: SparkSession, source: Source, max_files: int | None) -> DataFrame:
+    return source if isinstance(source, DataFrame) else read_topic_stream(spark, source, max_files)
+
+
+def _publish(records: DataFrame, target: Target, topic: str, batch_id: int) -> None:
+    if callable(target):
+        target(records, batch_id)
+    else:
+        publish_batch(records, target, topic, batch_id)
+
 
 def change_stream(
-    spark: SparkSession, changes_dir: str, max_files: int | None = None
+    spark: SparkSession, changes: Source, max_files: int | None = None
 ) -> DataFrame:
-    """Valid change records of a topic folder as a stream, each record once.
+    """Valid change records of a topic as a stream, each record once.
 
     Replays may come at any delay, so replay removal keeps one state row per
     record for the life of the job.
     """
-    decoded = decode_records(read_topic_stream(spark, changes_dir, max_files), CHANGE_MEMBER)
-    changes = valid_changes(decoded)
-    return changes.dropDuplicates(["partition", "offset"])
+    decoded = decode_records(_records(spark, changes, max_files), CHANGE_MEMBER)
+    return valid_changes(decoded).dropDuplicates(["partition", "offset"])
 
 
 def table_stream(
-    spark: SparkSession, topic_dir: str, member: str, max_files: int | None = None
+    spark: SparkSession, topic: Source, member: str, max_files: int | None = None
 ) -> DataFrame:
     """Keyed records of a topic read as a table, as a stream (null qty deletes)."""
-    return keyed_records(decode_records(read_topic_stream(spark, topic_dir, max_files), member))
+    return keyed_records(decode_records(_records(spark, topic, max_files), member))
 
 
 def start_query(spark: SparkSession, writer, state_partitions: int | None = None) -> StreamingQuery:
@@ -122,8 +143,8 @@ def _total_records(batch: DataFrame) -> DataFrame:
 
 def aggregate_changes_job(
     spark: SparkSession,
-    changes_dir: str,
-    totals_dir: str,
+    changes_dir: Source,
+    totals_dir: Target,
     checkpoint_dir: str,
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
@@ -139,17 +160,19 @@ def aggregate_changes_job(
     totals = totals.select(*KEY, wrap_int32(F.col("exact")).alias("total"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id)
+        _publish(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id)
 
     return _start(totals, handle, checkpoint_dir, trigger, None, state_partitions)
 
 
-def _levels_handler(levels_dir: str, totals_dir: str | None):
+def _levels_handler(levels_dir: Target, totals_dir: Target | None, table: LevelTable | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         if totals_dir:
-            publish_batch(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id)
-        publish_batch(_level_records(batch), levels_dir, LEVELS_TOPIC, batch_id)
+            _publish(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id)
+        _publish(_level_records(batch), levels_dir, LEVELS_TOPIC, batch_id)
+        if table:
+            table.update(batch, batch_id)
         batch.unpersist()
 
     return handle
@@ -157,19 +180,20 @@ def _levels_handler(levels_dir: str, totals_dir: str | None):
 
 def join_stock_job(
     spark: SparkSession,
-    stock_dir: str,
-    totals_dir: str,
-    levels_dir: str,
+    stock_dir: Source,
+    totals_dir: Source,
+    levels_dir: Target,
     checkpoint_dir: str,
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    table: LevelTable | None = None,
 ) -> StreamingQuery:
     """Join the stock topic and a running-totals topic, both read as tables.
 
     Whenever either side of a key changes, a level record is published; its
     value is null (a tombstone) when neither side remains.  Running totals are
-    taken as they are, never summed.
+    taken as they are, never summed.  A ``table`` is kept at the current levels.
     """
     stock = table_stream(spark, stock_dir, AMOUNT_MEMBER, max_files_per_trigger)
     totals = table_stream(spark, totals_dir, CHANGE_MEMBER, max_files_per_trigger)
@@ -178,24 +202,26 @@ def join_stock_job(
         *KEY, "total", F.col("stock").alias("amount"),
         combine_level(F.col("total"), F.col("stock")).alias("level"),
     )
-    return _start(levels, _levels_handler(levels_dir, None), checkpoint_dir, trigger, None, state_partitions)
+    return _start(levels, _levels_handler(levels_dir, None, table), checkpoint_dir, trigger, None, state_partitions)
 
 
 def fused_levels_job(
     spark: SparkSession,
-    stock_dir: str,
-    changes_dir: str,
-    totals_dir: str,
-    levels_dir: str,
+    stock_dir: Source,
+    changes_dir: Source,
+    totals_dir: Target,
+    levels_dir: Target,
     checkpoint_dir: str,
     trigger: str | int = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    table: LevelTable | None = None,
 ) -> StreamingQuery:
     """One query from the stock and changes topics to totals and level topics.
 
     Changes are summed, stock is read as a table; each micro-batch publishes
-    the touched keys' totals and levels (a null level is a tombstone).
+    the touched keys' totals and levels (a null level is a tombstone).  A
+    ``table`` is kept at the current levels.
     """
     changes = change_stream(spark, changes_dir, max_files_per_trigger)
     stock = table_stream(spark, stock_dir, AMOUNT_MEMBER, max_files_per_trigger)
@@ -203,7 +229,7 @@ def fused_levels_job(
     total = F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact")))
     levels = joined.select(*KEY, total.alias("total"), F.col("stock").alias("amount"))
     levels = levels.withColumn("level", combine_level(F.col("total"), F.col("amount")))
-    handler = _levels_handler(levels_dir, totals_dir)
+    handler = _levels_handler(levels_dir, totals_dir, table)
     return _start(levels, handler, checkpoint_dir, trigger, None, state_partitions)
 
 
@@ -235,6 +261,35 @@ def run_staged_levels(
         state_partitions=state_partitions))
 
 
+def start_staged_levels(
+    spark: SparkSession,
+    changes_dir: Source,
+    stock_dir: Source,
+    totals_dir: Target,
+    levels_dir: Target,
+    checkpoints_dir: str,
+    trigger: int = 10,
+    totals_stream: DataFrame | None = None,
+    table: LevelTable | None = None,
+    state_partitions: int | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run both stages side by side, each with a micro-batch every ``trigger`` seconds.
+
+    Returns the two running queries: changes to totals, then stock plus totals to
+    levels.  If totals are published by a function, ``totals_stream`` reads them
+    back.  Starting again with the same ``checkpoints_dir`` resumes both.
+    """
+    if callable(totals_dir) and totals_stream is None:
+        raise ValueError("totals published by a function need totals_stream to read them back")
+    totals = aggregate_changes_job(
+        spark, changes_dir, totals_dir, f"{checkpoints_dir}/aggregate", trigger, state_partitions=state_partitions)
+    source = totals_dir if totals_stream is None else totals_stream
+    levels = join_stock_job(
+        spark, stock_dir, source, levels_dir, f"{checkpoints_dir}/join", trigger,
+        state_partitions=state_partitions, table=table)
+    return totals, levels
+
+
 def latest_values(spark: SparkSession, topic_dir: str, member: str) -> DataFrame:
     """A topic folder read as a table: per key, the latest value (null when deleted)."""
     records = keyed_records(decode_records(read_topic(spark, topic_dir), member))
