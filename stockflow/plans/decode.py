@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
+from stockflow.functions.declared_json import decode_declared
 from stockflow.functions.json_codec import encode_int_value, encode_key
 from stockflow.operators.records import (
     AMOUNT_MEMBER,
@@ -45,6 +47,31 @@ def decode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Members that aren't nullable are required.
+CHANGE_KEY = StructType([
+    StructField("city", StringType(), nullable=False),
+    StructField("product", StringType(), nullable=False),
+    StructField("store", IntegerType()),
+])
+CHANGE_VALUE = StructType([
+    StructField("change", IntegerType(), nullable=False), StructField("note", StringType()),
+])
+
+
+def decode_declared_types(
+    spark: SparkSession, data_dir: str, key: StructType = CHANGE_KEY, value: StructType = CHANGE_VALUE
+) -> DataFrame:
+    """Change records with the key and value members that the caller declares.
+
+    Key and value each decode as a whole or not at all (see
+    :mod:`stockflow.functions.declared_json`).  By default these are the members
+    of every change with the optional store number and note.
+    """
+    raw = raw_records(spark, data_dir, CHANGE_RECORDS).select("partition", "offset", "key", "value")
+    rows = decode_declared(raw.dropDuplicates(["partition", "offset"]), {"key": key, "value": value})
+    return rows.select("partition", "offset", "key.*", "value.*")
+
+
 def decode_stock_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock records as typed rows; ``deleted`` marks a delete of the key's stock."""
     rows = unique_records(decoded(spark, data_dir, STOCK_RECORDS))

@@ -16,11 +16,11 @@ def running_total_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.running_total_changelog(changes)
 
 
-def stock_level_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_level_changelog(spark: SparkSession, data_dir: str, with_place: bool = False) -> DataFrame:
     """Stock level of each key after each stock update or valid change."""
     cols = ("topic", "timestamp", "city", "product", "qty")
     changes = unique_changes(spark, data_dir, columns=cols)
     stock = unique_records(
         table_records(spark, data_dir, STOCK_RECORDS).select("partition", "offset", *cols)
     )
-    return changelog.stock_level_changelog(changes, stock)
+    return changelog.stock_level_changelog(changes, stock, with_place=with_place)

@@ -56,6 +56,21 @@ def compact_stock_topic(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def compact_level_topic(spark: SparkSession, topic_dir: str, out_dir: str) -> DataFrame:
+    """Compact a level topic to the last record per key in a new folder, tombstones kept.
+
+    The folder appears whole or not at all and is a topic itself, so current levels
+    can be read from it (``streaming.jobs.current_levels``) instead of the whole log.
+    Returns ``city, product, key, value``.
+    """
+    staging = f"{out_dir.rstrip('/')}-staging-{uuid.uuid4().hex}"
+    compact_topic(read_topic(spark, topic_dir), AMOUNT_MEMBER).write.parquet(staging)
+    if not rename_path(spark, staging, out_dir):
+        delete_own_path(spark, staging)
+        raise FileExistsError(f"{out_dir} already holds a topic")
+    return spark.read.parquet(out_dir).select(*KEY, "key", "value")
+
+
 def level_records(levels: DataFrame) -> DataFrame:
     """Levels as compact JSON ``key, value`` records."""
     return levels.select(

@@ -30,6 +30,7 @@ published whole and idempotently (see :mod:`stockflow.sources.sink`).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -314,3 +315,27 @@ def publish_current_levels(
     """Snapshot the current levels as version ``version`` of a named table."""
     path = publish_table(current_levels(spark, levels_dir), table_dir, version, name)
     return spark.read.parquet(path)
+
+
+def state_report(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Rows a job's state holds per operator and state partition, empty partitions included.
+
+    For a job that sums changes, ``dedupe`` keeps one row per change record ever seen and
+    ``stateStoreSave`` one per key.  Partitions that outgrow their executors' disks call for
+    more ``state_partitions``, which only a new checkpoint can have.
+    """
+    operators = (
+        spark.read.format("state-metadata").load(checkpoint_dir)
+        .select("operatorId", "operatorName", "numPartitions").distinct().collect()
+    )
+    reports = []
+    for op in operators:
+        rows = spark.read.format("statestore").option("operatorId", op.operatorId).load(checkpoint_dir)
+        counts = rows.groupBy("partition_id").agg(F.count("*").alias("n_rows"))
+        reports.append(
+            spark.range(op.numPartitions).select(F.col("id").cast("int").alias("partition_id"))
+            .join(counts, "partition_id", "left")
+            .select(F.lit(op.operatorName).alias("operator"), F.col("partition_id").alias("state_partition"),
+                    F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+        )
+    return reduce(DataFrame.unionByName, reports)
