@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
 from stockflow.llm.hashing import Words, chunks, mix
-from stockflow.llm.tables import sized, stored
+from stockflow.llm.tables import TEXTS_PER_BATCH, sized, stored
 
 HASHES, BANDS, BITS = 128, 32, 4
 #: Estimates below this aren't confirmed; it is five standard errors under 0.8.
@@ -194,7 +194,7 @@ def near_duplicates(
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     )
-    signed = stored(signatures(texts, shingle_words), "near-signatures")
+    signed = stored(signatures(texts, shingle_words), "near-signatures", TEXTS_PER_BATCH)
     first = stored(signed.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first")), "near-classes")
     single = signed.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi").where("n > 0")
     keys = single.select("id", F.explode("bands").alias("key"))
@@ -203,7 +203,8 @@ def near_duplicates(
         keys.join(shared, "key", "left_semi").join(single.select("id", "n", "packed"), "id"), "near-buckets"
     )
     wanted = stored(buckets.select("id").distinct(), "near-candidates")
-    sets = stored(full_sets(texts.join(sized(wanted), "id"), shingle_words).dropDuplicates(["id"]), "near-sets")
+    sets = full_sets(texts.join(sized(wanted), "id"), shingle_words).dropDuplicates(["id"])
+    sets = stored(sets, "near-sets", TEXTS_PER_BATCH)
 
     links, found = None, None
     for most in (*ROUNDS, None):

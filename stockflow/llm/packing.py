@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import literal_table, running_total, stored
+from stockflow.llm.tables import TEXTS_PER_BATCH, literal_table, running_total, stored
 
 SEQUENCE = 2048
 #: Fillings looked at for one sequence before the best so far is taken.
@@ -145,7 +145,7 @@ def pack_documents(
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     )
-    pieces = stored(token_pieces(texts, file, sequence, end_id), "pack-pieces")
+    pieces = stored(token_pieces(texts, file, sequence, end_id), "pack-pieces", TEXTS_PER_BATCH)
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = literal_table(
         docs.sparkSession, fill_sequences(counts, sequence),

@@ -14,15 +14,25 @@ from stockflow.session import work_dir
 SPACES = r"\x20\x09-\x0D"
 #: Rows up to which a side of a join is sent to every executor.
 BROADCAST_ROWS = 500_000
+#: Whole texts sent to a Python worker at once.  Spark's own 10,000 take much memory on both sides.
+TEXTS_PER_BATCH = 500
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor never sends later steps back to the texts.
+    ``batch_rows`` is the number of rows that Python steps in ``df`` get at once.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(batch_rows or before))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
