@@ -5,7 +5,8 @@ strings have equal anchors, so only positions whose anchor occurs twice can star
 string.  Neighbouring positions with the same anchor are kept together as one stretch of text.
 Equal stretches are sorted once, with their count.  Stretches with the same anchor meet in
 one task, which sorts their suffixes in two stages and compares neighbours: suffixes with LENGTH bytes
-in common start a repeated string.
+in common start a repeated string.  A passage that many texts share, each with other text around it, gives
+an anchor more different stretches than a task can sort.  The strings of such an anchor are counted one by one.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from stockflow.llm.suffixes import repeated
 from stockflow.llm.tables import sized, stored
 
 LENGTH, ANCHOR = 200, 100
-#: Bytes of stretches whose suffixes are sorted together; all stretches of an anchor stay together.
+#: Bytes of stretches whose suffixes are sorted together.  An anchor with more has its strings counted instead.
 SORT_BYTES = 1 << 19
+#: Repeated strings up to which they are sent to every executor.
+BROADCAST_STRINGS = 50_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -113,6 +116,31 @@ def repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
+def counted_parts(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as ``repeated_parts``, for anchors with any number of stretches.
+
+    Strings are dealt by their own hash, and equal ones are merged before they are sent, so no
+    task gets more of them for a larger anchor.  Only strings whose hash occurs twice are compared.
+    """
+    strings = pieces.select(
+        "anchor", "stretch", "copies", "text", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("place")
+    ).withColumn("text", F.substring("text", F.col("place") + 1, F.lit(length))).withColumn("hash", F.xxhash64("text"))
+    twice = stored(strings.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash"), "repeats-hashes")
+    likely = strings.join(sized(twice), "hash")
+    equal = stored(
+        likely.groupBy("hash", "text").agg(F.sum("copies").alias("n")).where("n > 1").select("hash", "text"),
+        "repeats-strings",
+    )
+    found = likely.join(sized(equal, BROADCAST_STRINGS), ["hash", "text"]).groupBy("anchor", "stretch").agg(
+        F.sort_array(F.collect_set("place")).alias("places")
+    )
+    first = F.array_except("places", F.transform("places", lambda place: place + 1))
+    last = F.array_except("places", F.transform("places", lambda place: place - 1))
+    return found.select("anchor", "stretch", F.explode(F.arrays_zip(first.alias("from"), last.alias("last"))).alias("run")).select(
+        "anchor", "stretch", F.col("run.from").alias("from"), (F.col("run.last") + length).alias("to")
+    )
+
+
 def without_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR
 ) -> DataFrame:
@@ -136,11 +164,17 @@ def without_repeats(
         F.collect_list(F.struct("anchor", "stretch", "count", "copies", F.col("at.start").alias("start"))).alias("places")
     ), "repeats-places")
     holders = texts.join(sized(places.select("id")), "id").dropDuplicates(["id"])
-    pieces = holders.join(places, "id").select("text", F.explode("places").alias("p")).select(
+    pieces = stored(holders.join(places, "id").select("text", F.explode("places").alias("p")).select(
         "p.anchor", "p.stretch", "p.count", "p.copies",
         F.substring("text", F.col("p.start") + 1, F.col("p.count") + length - 1).alias("text"),
-    )
-    parts = stored(repeated_parts(pieces, length), "repeats-parts")
+    ), "repeats-pieces")
+    crowded = stored(pieces.groupBy("anchor").agg(F.sum(F.col("count") + length - 1).alias("size")).where(
+        F.col("size") > SORT_BYTES
+    ).select("anchor"), "repeats-crowded")
+    parts = repeated_parts(pieces.join(sized(crowded), "anchor", "left_anti"), length)
+    if not crowded.isEmpty():
+        parts = parts.unionByName(counted_parts(pieces.join(sized(crowded), "anchor", "left_semi"), length))
+    parts = stored(parts, "repeats-parts")
     spans = stored(shared.join(parts, ["anchor", "stretch"]).groupBy("id").agg(F.collect_set(
         F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     ).alias("spans")), "repeats-spans")

@@ -83,10 +83,12 @@ def test_near_copies_match_all_pairs(spark, texts):
     }
 
 
-def test_repeated_strings_match_a_scan_of_all_windows(spark, texts):
+def check_repeats(spark, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[k:k + 200] for t in data for k in range(len(t) - 199))
-    for row in repeats.without_repeats(make(spark, texts)).collect():
+    rows = repeats.without_repeats(make(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
         text, gone = data[row.doc_id], set()
         for k in range(len(text) - 199):
             if seen[text[k:k + 200]] > 1:
@@ -95,6 +97,28 @@ def test_repeated_strings_match_a_scan_of_all_windows(spark, texts):
         assert (row.n_removed, row.n_spans) == (len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_repeated_strings_match_a_scan_of_all_windows(spark, texts):
+    check_repeats(spark, texts)
+
+
+def test_passage_with_other_text_around_it_is_not_sorted_in_one_task(spark, texts, monkeypatch):
+    draw = random.Random(7)
+    passage = "".join(draw.choices("abcdefgh ", k=450))
+    around = ["".join(draw.choices("ab", k=150)) for _ in range(120)]
+    shared = [a + passage[:draw.choice([450, 330])] + b for a, b in zip(around[::2], around[1::2])]
+    sort, largest = repeats.repeated_parts, []
+
+    def watched(pieces, length):
+        sizes = pieces.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
+        largest.append(sizes.agg(F.max("size")).first()[0])
+        return sort(pieces, length)
+
+    monkeypatch.setattr(repeats, "SORT_BYTES", 4000)
+    monkeypatch.setattr(repeats, "repeated_parts", watched)
+    check_repeats(spark, [*texts, *shared])
+    assert largest[0] <= 4000
+
+
 def test_suffixes_are_in_order():
     draw = np.random.default_rng(0)
     for _ in range(200):
