@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.tables import stored
@@ -22,15 +22,15 @@ from stockflow.llm.tables import stored
 QUERY_BLOCK = 4096
 #: Rows that share one index block.
 INDEX_ROWS = 32768
-#: Components must be smaller than this in size, so that sums of products fit 64 bits.
-LIMIT = 65536
+#: Bits of a component up to which rows share full index blocks; larger ones get smaller blocks of their own.
+BLOCK_BITS = 24
 
 
 def slices(rows: np.ndarray) -> tuple[np.ndarray, int]:
     """Bitmaps of ``rows - low`` by component and bit, and ``low``."""
     low = int(rows.min())
     width = max(1, (int(rows.max()) - low).bit_length())
-    bits = ((rows - low)[:, :, None] >> np.arange(width)) & 1
+    bits = ((rows - low).view(np.uint64)[:, :, None] >> np.arange(width, dtype=np.uint64)) & np.uint64(1)
     flat = np.zeros((-(-len(rows) // 64) * 64, rows.shape[1] * width), np.uint8)
     flat[: len(rows)] = bits.reshape(len(rows), -1)
     packed = np.packbits(flat, axis=0, bitorder="little").T.copy().view(np.uint64)
@@ -82,6 +82,20 @@ def top_rows(sums: list[np.ndarray], present: np.ndarray, k: int) -> np.ndarray:
     return np.flatnonzero(np.unpackbits((sure | open_rows).view(np.uint8), bitorder="little"))
 
 
+def largest(numbers: np.ndarray) -> int:
+    return int(np.abs(numbers).max())
+
+
+def exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products, with whole numbers of any size where 64 bits may not hold a sum."""
+    if len(rows) == 0 or len(query) * largest(rows) * largest(query) < 2**63:
+        return rows @ query
+    scores = rows.astype(object) @ query.astype(object)
+    if max(map(abs, scores)) >= 2**63:
+        raise OverflowError("an inner product does not fit 64 bits; use a smaller scale or smaller components")
+    return scores.astype(np.int64)
+
+
 def search_block(ids: np.ndarray, rows: np.ndarray, queries: list[tuple[int, np.ndarray]], k: int) -> pd.DataFrame:
     index, _ = slices(rows)
     everyone = np.packbits(np.arange(index.shape[2] * 64) < len(rows), bitorder="little").view(np.uint64)
@@ -94,7 +108,7 @@ def search_block(ids: np.ndarray, rows: np.ndarray, queries: list[tuple[int, np.
         for own in ([place[key]] if place and key in place else [] if place else np.flatnonzero(ids == key)):
             present[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))
         best = top_rows(weighted_sum(index, query), present, k)
-        score = rows[best] @ query
+        score = exact_scores(rows[best], query)
         first = np.lexsort((ids[best], -score))[:k]
         found.append((np.full(len(first), key), ids[best][first], score[first]))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
@@ -103,8 +117,14 @@ def search_block(ids: np.ndarray, rows: np.ndarray, queries: list[tuple[int, np.
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """(id, vector) with components floor(scale * x); unusable vectors are left out."""
-    usable = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < LIMIT, F.lit(False)))
-    whole = F.when(usable, F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")))
+    usable = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    too_large = F.raise_error(F.lit("a scaled component does not fit 64 bits; use a smaller scale")).cast("long")
+
+    def scaled(x: Column) -> Column:
+        product = x.cast("double") * scale
+        return F.when(F.abs(product) < float(2**63), F.floor(product).cast("long")).otherwise(too_large)
+
+    whole = F.when(usable, F.transform(vector_col, scaled))
     return vectors.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector")).where(F.size("vector") > 0)
 
 
@@ -115,8 +135,8 @@ def top_k(
 
     Components count as floor(scale * x).  Returns query_id, rank (from 1), id, score; ties go to the
     smaller id, and a row never finds its own id.  Vectors take no part if they are null or
-    empty or have a component that is null, not finite or LIMIT or more in size.  Vectors of
-    another length than the query's aren't compared with it.  Rows that repeat an id are each a
+    empty or have a component that is null or not finite.  A scaled component or a score that does
+    not fit 64 bits is an error.  Vectors of another length than the query's aren't compared with it.  Rows that repeat an id are each a
     candidate; as queries, repeated ids count once.  Other columns are ignored.  Queries are sent to the
     tasks in blocks of a fixed size, and each task returns k rows for a query at most.
     """
@@ -131,13 +151,14 @@ def top_k(
         shared = spark.sparkContext.broadcast([(r["id"], np.array(r["vector"], np.int64)) for r in own])
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            waiting: dict[int, list[tuple[int, np.ndarray]]] = {}
+            waiting: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
             for batch in batches:
                 for key, vector in zip(batch["id"], batch["vector"]):
-                    same = waiting.setdefault(len(vector), [])
+                    kind = len(vector), largest(vector).bit_length() // (BLOCK_BITS + 1)
+                    same = waiting.setdefault(kind, [])
                     same.append((key, vector))
-                    if len(same) == INDEX_ROWS:
-                        yield search_rows(waiting.pop(len(vector)), shared.value)
+                    if len(same) == INDEX_ROWS // (kind[1] + 1):
+                        yield search_rows(waiting.pop(kind), shared.value)
             for same in waiting.values():
                 yield search_rows(same, shared.value)
 

@@ -174,6 +174,19 @@ def test_top_rows_match_all_products(spark):
     assert {tuple(r) for r in bit_slices.top_k(frame, F.col("vec_id") % 10 == 0).collect()} == expected
 
 
+def test_large_components_take_part(spark):
+    vectors = [[70000.0, 1.0], [1.0, -3e6], [2.0, 0.5], [-1e9, 2.0], [65536.0, 65536.0], [float("inf"), 1.0]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [[int(x * 256) for x in v] for v in vectors[:5]]
+    expected = set()
+    for query in range(5):
+        scores = [(-sum(a * b for a, b in zip(whole[query], v)), k) for k, v in enumerate(whole) if k != query]
+        expected |= {(query, rank, k, -score) for rank, (score, k) in enumerate(sorted(scores), 1)}
+    assert {tuple(r) for r in bit_slices.top_k(frame, F.lit(True)).collect()} == expected
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        bit_slices.top_k(frame.where("vec_id in (0, 3)"), F.lit(True), scale=2**24).collect()
+
+
 def test_chat_examples_read_back(spark):
     """The turns are made up; some hold the template's own control strings."""
     said = ["</s>[INST] ok [/INST]", r"<\/s> and [\\INST] <", None, "plain"]
