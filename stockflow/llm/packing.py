@@ -16,6 +16,7 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,10 +38,12 @@ _MARKS = re.compile(rb"(?<=[a-z])(?=[.,;:!?][\x20\x09-\x0D])")
 def complete(gap: int, counts: dict[int, int], steps: int = SEARCH_STEPS) -> list[int]:
     """Lengths that fill ``gap`` with the least waste, largest first.
 
-    A single length equal to what is left dominates every other way to fill it.  A
-    branch ends once the best filling wastes nothing.
+    A single length equal to what is left dominates every other way to fill it.  A branch is
+    dropped if even all its pieces, or as many of its largest as there is room for its
+    smallest, would waste no less than the best filling so far.
     """
     lengths = sorted(counts)
+    up_to = list(accumulate(length * counts[length] for length in lengths))
     best, waste = [], gap
     stack: list[tuple[int, int, list[int]]] = [(gap, gap, [])]
     while stack and waste and steps:
@@ -53,7 +56,7 @@ def complete(gap: int, counts: dict[int, int], steps: int = SEARCH_STEPS) -> lis
         at = bisect_right(lengths, min(left, largest)) - 1
         while at >= 0 and counts[lengths[at]] <= chosen.count(lengths[at]):
             at -= 1
-        if at >= 0:
+        if at >= 0 and left - min(left, up_to[at], left // lengths[0] * lengths[at]) < waste:
             if lengths[at] > 1:
                 stack.append((left, lengths[at] - 1, chosen))
             stack.append((left - lengths[at], lengths[at], [*chosen, lengths[at]]))

@@ -159,6 +159,15 @@ def test_packing_fills_sequences_without_gaps(spark, texts):
     assert {r.doc_id for r in rows} == set(range(len(texts)))
 
 
+@pytest.mark.parametrize("waste, counts", [
+    (0, {119: 1, 117: 2, 118: 4, 116: 4, 114: 4, 115: 3, 113: 4, 112: 4, 111: 4}),
+    (1, {187: 2, 195: 4, 199: 3, 197: 3, 185: 3, 192: 4, 182: 1, 191: 3, 196: 4, 184: 1, 188: 4, 193: 3}),
+])
+def test_search_finds_the_least_waste_among_similar_lengths(waste, counts):
+    chosen = packing.complete(2048, counts)
+    assert 2048 - sum(chosen) == waste and not Counter(chosen) - Counter(counts)
+
+
 def test_top_rows_match_all_products(spark):
     draw = np.random.default_rng(1)
     vectors = [[float(x) for x in v] for v in draw.normal(0, 0.3, (90, 8)).round(1)]
