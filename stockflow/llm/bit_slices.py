@@ -115,8 +115,8 @@ def search_block(ids: np.ndarray, rows: np.ndarray, queries: list[tuple[int, np.
     return pd.DataFrame(dict(zip(("query_id", "id", "score"), columns)))
 
 
-def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """(id, vector) with components floor(scale * x); unusable vectors are left out."""
+def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, vector, *keep) with components floor(scale * x); unusable vectors are left out."""
     usable = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     too_large = F.raise_error(F.lit("a scaled component does not fit 64 bits; use a smaller scale")).cast("long")
 
@@ -125,7 +125,9 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> D
         return F.when(F.abs(product) < float(2**63), F.floor(product).cast("long")).otherwise(too_large)
 
     whole = F.when(usable, F.transform(vector_col, scaled))
-    return vectors.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector")).where(F.size("vector") > 0)
+    return vectors.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"), *keep).where(
+        F.size("vector") > 0
+    )
 
 
 def top_k(

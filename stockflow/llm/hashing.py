@@ -18,6 +18,8 @@ CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Bytes outside terms: ASCII characters other than letters and digits.
+BETWEEN_TERMS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -39,15 +41,15 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """Words (runs of bytes other than ASCII white space) of several texts.
+    """Words (runs of bytes other than ASCII white space, or than those marked in ``between``) of several texts.
 
     ``start`` and ``end`` are positions in ``data``; text k has the words ``first[k]`` to
     ``first[k + 1]``.
     """
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], between: np.ndarray = _SPACE):
         self.data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-        space = _SPACE[self.data]
+        space = between[self.data]
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         self.start, self.end = edges[::2], edges[1::2]
         bounds = np.cumsum([1] + [len(t) + 1 for t in texts])

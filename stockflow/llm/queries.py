@@ -9,9 +9,11 @@ from stockflow.llm import (
     bit_slices,
     chat,
     exact_dedup,
+    line_dedup,
     mixing,
     near_dedup,
     packing,
+    ranked_search,
     repeats,
     severity,
     sharding,
@@ -91,3 +93,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that occur elsewhere."""
     return repeats.without_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most, by their common terms."""
+    return ranked_search.ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without long lines that three or more documents share."""
+    left = line_dedup.without_shared_lines(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
