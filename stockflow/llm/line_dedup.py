@@ -21,8 +21,6 @@ from stockflow.llm.tables import sized, stored
 SPACES = " \t\n\v\f\r"
 #: A key with more than one in HOT_SHARE of all lines is hot, so there are fewer than HOT_SHARE of them.
 HOT_SHARE = 10_000
-#: Dropped lines up to which their positions are sent to every executor.
-SMALL = 200_000
 KEY = ["key", "check"]
 
 
@@ -70,8 +68,6 @@ def without_shared_lines(
     lines = stored(hashed_lines(texts, least_length), "line-hashes")
     dropped = stored(dropped_lines(lines, least_documents), "line-dropped")
     marks = dropped.groupBy("id", "text_hash").agg(F.collect_set("position").alias("dropped"))
-    if dropped.limit(SMALL + 1).count() <= SMALL:
-        marks = F.broadcast(marks)
     marked = texts.withColumn("text_hash", F.xxhash64("text")).join(marks, ["id", "text_hash"], "left").select(
         "id", F.split("text", "\n", -1).alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"), "text"
     )

@@ -53,9 +53,8 @@ def test_shared_lines_match_a_plain_count(spark, monkeypatch):
     odd = [(200, None), (201, ""), (202, "\n"), (203, "\n\n" + common[2] + "\n"), (3, rows[3][1]), (3, rows[4][1]),
            (204, "a long line in two documents"), (205, "a long line in two documents"), (-5, common[0])]
     check(spark, rows + hot + odd)
-    # Few lines are hot here, and the positions to drop are joined by a shuffle.
+    # Few lines are hot here.
     monkeypatch.setattr(line_dedup, "HOT_SHARE", 20)
-    monkeypatch.setattr(line_dedup, "SMALL", 5)
     check(spark, rows + hot + odd)
 
 
