@@ -41,7 +41,7 @@ from pyspark.sql.types import (
 from stockflow.functions.json_codec import (
     closes_object,
     is_whole,
-    long_literal_is_whole,
+    long_number_is_whole,
     parse_object,
     single_object,
     utf8_text,
@@ -135,7 +135,7 @@ def _long_literals_are_whole(text: Column, schema: StructType) -> Column:
     whole = F.lit(True)
     for field in schema:
         if isinstance(field.dataType, _WHOLE):
-            whole = whole & long_literal_is_whole(text, field.name)
+            whole = whole & long_number_is_whole(text, field.name)
     return whole
 
 

@@ -98,10 +98,31 @@ def is_whole(number_text: Column) -> Column:
     return (value == "") | (F.length(digits) - F.length(value) >= F.length(fraction) - power)
 
 
-def long_literal_is_whole(text: Column, member: str) -> Column:
-    """False if the member's number has so many digits that parsing rounds a fraction away."""
-    literal = F.regexp_extract(text, rf'(?s).*"{member}"\s*:\s*(-?\d[\d.eE+-]{{15,}})', 1)
-    return (literal == "") | is_whole(literal)
+# A JSON text up to a number of 16 or more characters, and that number.  Strings are passed over whole.
+_LONG_NUMBER = (
+    r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]{0,14}+(?![\d.eE+-]))*+)"""
+    r"""(?=[\d.eE+-]{16})(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?![\w.+-])"""
+)
+
+
+def has_long_number(text: Column) -> Column:
+    """Whether the text may hold a number with more digits than a double keeps."""
+    return text.rlike("[0-9.eE+-]{16}")
+
+
+def exact_numbers(text: Column) -> Column:
+    """The JSON text with its long numbers as strings.
+
+    A JSON parser reads a number with a fraction as a double, which rounds the digits that tell
+    whether a long one is whole.  A string keeps them.  Few texts hold such a number.
+    """
+    return F.when(has_long_number(text), F.regexp_replace(text, _LONG_NUMBER, '$1"$2"')).otherwise(text)
+
+
+def long_number_is_whole(text: Column, member: str) -> Column:
+    """False if the object's own last ``member`` is a long number with a fraction."""
+    literal = F.get(parse_object(exact_numbers(text), {member: "string"}), 0)[member]
+    return ~has_long_number(text) | F.coalesce(is_whole(literal), F.lit(True))
 
 
 def whole_int32(number_text: Column) -> Column:
@@ -134,7 +155,7 @@ def decode_int_member(value: Column | str, member: str) -> Column:
     text of any other token; the numeric cast then accepts numbers and numeric
     strings and rejects ``true``, objects, arrays and ``null``.
     """
-    text = utf8_text(value)
+    text = exact_numbers(utf8_text(value))
     obj = single_object(parse_object(text, {member: "string"}), closes_object(text))
     return whole_int32(obj[member])
 

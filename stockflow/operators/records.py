@@ -15,18 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.json_codec import (
-    INT32_MAX,
-    INT32_MIN,
     KEY_FIELDS,
     canonical_int_text,
     canonical_key,
     closes_object,
-    is_whole,
+    exact_numbers,
     json_string_member,
-    long_literal_is_whole,
     parse_object,
     single_object,
     utf8_text,
+    whole_int32,
 )
 
 KEY = ["city", "product"]
@@ -67,33 +65,27 @@ def decode_records(records: DataFrame, member: str, keep: tuple[str, ...] = ())
     )
     slow_key = F.col("_kf").isNull()
     slow_value = F.col("_vf").isNull()
-    parsed = fast.select(
+    texts = fast.select(
         *ids, "has_value", "_kf", "_vf",
-        F.when(slow_key, parse_object(F.col("_kt"), KEY_FIELDS)).alias("_kp"),
-        closes_object(F.col("_kt")).alias("_kc"),
-        F.when(slow_value, parse_object(F.col("_vt"), {member: "string"})).alias("_vp"),
-        (closes_object(F.col("_vt")) & long_literal_is_whole(F.col("_vt"), member)).alias("_vc"),
+        F.when(slow_key, F.col("_kt")).alias("_kt"), F.when(slow_value, exact_numbers(F.col("_vt"))).alias("_vt"),
     )
-    objects = parsed.select(
+    parsed = texts.select(
+        *ids, "has_value", "_kf", "_vf",
+        parse_object(F.col("_kt"), KEY_FIELDS).alias("_kp"), closes_object(F.col("_kt")).alias("_kc"),
+        parse_object(F.col("_vt"), {member: "string"}).alias("_vp"), closes_object(F.col("_vt")).alias("_vc"),
+    )
+    members = parsed.select(
         *ids, "has_value", "_kf", "_vf",
         single_object(F.col("_kp"), F.col("_kc")).alias("_ko"),
         single_object(F.col("_vp"), F.col("_vc"))[member].alias("_vn"),
     )
-    members = objects.select(
-        *ids, "has_value",
-        F.coalesce(F.col("_kf.city"), json_string_member(F.col("_ko.city"))).alias("_city"),
-        F.coalesce(F.col("_kf.product"), json_string_member(F.col("_ko.product"))).alias("_product"),
-        F.coalesce(
-            F.col("_vf").try_cast("decimal(38,18)"),
-            F.when(is_whole(F.col("_vn")), F.col("_vn").try_cast("decimal(38,18)")),
-        ).alias("_vd"),
-    )
-    key_ok = F.col("_city").isNotNull() & F.col("_product").isNotNull()
-    fits = (F.col("_vd") == F.floor(F.col("_vd"))) & F.col("_vd").between(INT32_MIN, INT32_MAX)
+    city = F.coalesce(F.col("_kf.city"), json_string_member(F.col("_ko.city")))
+    product = F.coalesce(F.col("_kf.product"), json_string_member(F.col("_ko.product")))
+    key_ok = city.isNotNull() & product.isNotNull()
     typed = F.struct(
-        F.when(key_ok, F.col("_city")).alias("city"),
-        F.when(key_ok, F.col("_product")).alias("product"),
-        F.when(fits, F.col("_vd").cast("int")).alias("qty"),
+        F.when(key_ok, city).alias("city"),
+        F.when(key_ok, product).alias("product"),
+        F.coalesce(F.col("_vf").try_cast("int"), whole_int32(F.col("_vn"))).alias("qty"),
         F.col("has_value"),
     )
     # One output row per record through ``inline``: a later filter on the

@@ -90,6 +90,13 @@ VALUE_CASES = [
     (b'{"change":-0}', 0), (b'{"change":00}', None), (b'{"change":-}', None), (b'{"change":}', None),
     (b'{"change":2147483647}', 2147483647), (b'{"change":99999999999999999999}', None),
     (b'{"change":1}x}', None), (b'{"change":+1}', None), (b'{"change": 1}', 1),
+    # Long numbers: only the digits of the object's own last member count.
+    (b'{"change":5,"extra":{"change":0.12345678901234567}}', 5), (b'{"change":5.0000000000000000001,"change":5}', 5),
+    (b'{"change":5,"change":5.0000000000000000001}', None), (b'{"change":5.0000000000000000000000}', 5),
+    (b'{"extra":[1.00000000000000000001],"change":7.00000000000000000000}', 7), (b'{"change":00000000000000000005}', None),
+    (b'{"note":"a \\" 1234567890.1234567890","change":8}', 8), (b'{"change":5.00000000000000000000e0}', 5),
+    (b'{"change":5.00000000000000000000x}', None), (b'{"change":-0.000000000000000000001}', None),
+    (b'{"note":"' + b'\\n' * 20000 + b'","change":9.000000000000000000}', 9),
 ]
 
 # Made-up keys covering the key rules, with the (city, product) each must give.
