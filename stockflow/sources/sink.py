@@ -1,14 +1,19 @@
 """Publishing keyed records to a file-backed topic, one whole batch at a time.
 
 A batch is written to a hidden staging folder (names starting with ``_`` are
-skipped by Spark's file listing) and then renamed to ``batch-<id>``.  The
-rename is atomic on HDFS and local file systems, so a reader (including a
-streaming reader of the topic) sees a batch whole or not at all.  A batch id
-that is already published is skipped, which makes a replayed micro-batch (as
-``foreachBatch`` may deliver after a failure) harmless.
+skipped by Spark's file listing) and then renamed into place.  The rename is atomic
+on HDFS and local file systems, so a reader (including a streaming reader of the
+topic) sees a batch whole or not at all.
+
+A folder is named ``batch-<number>-<writer>-<batch id>``.  The number counts the
+topic's batches, whoever wrote them.  Writer and batch id say which batch it is: one
+that its writer already published is skipped, which makes a replayed micro-batch (as
+``foreachBatch`` may deliver after a failure) harmless.  A job that lost its progress
+starts as a new writer, so its batches come after the old ones although their ids
+start at 0 again.  A topic has one writer at a time.
 
 Records get the topic layout: ``partition`` is a hash of the key bytes modulo
-the partition count, and ``offset`` is ``batch_id * 2^38`` plus the record's
+the partition count, and ``offset`` is the batch's number times ``2^38`` plus the record's
 position in its batch.  Offsets are therefore unique in a topic and grow with
 batches, so a later record of a key always has the larger offset; like a log
 with compaction they are not dense.  Positions are gapless: rows are written
@@ -77,8 +82,16 @@ def run_through(rows: DataFrame) -> None:
     rows.write.format("noop").mode("overwrite").save()
 
 
-def batch_path(topic_dir: str, batch_id: int) -> str:
-    return f"{topic_dir.rstrip('/')}/batch-{batch_id:012d}"
+def next_batch(spark: SparkSession, folder: str, writer: str, batch_id: int) -> int | None:
+    """Number for a writer's batch, above all in the folder; None if the batch is there already."""
+    names = child_names(spark, folder, "batch-*")
+    if any(name.endswith(f"-{writer}-{batch_id}") for name in names):
+        return None
+    return 1 + max((int(name.split("-")[1]) for name in names), default=-1)
+
+
+def batch_name(number: int, writer: str, batch_id: int) -> str:
+    return f"batch-{number:012d}-{writer}-{batch_id}"
 
 
 def topic_partition(key: Column, partitions: int = TOPIC_PARTITIONS) -> Column:
@@ -105,34 +118,37 @@ def with_positions(records: DataFrame, rows_dir: str) -> DataFrame:
 
 
 def as_topic_records(
-    numbered: DataFrame, topic: str, batch_id: int, partitions: int = TOPIC_PARTITIONS
+    numbered: DataFrame, topic: str, number: int, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
     """Give ``key, value, position`` rows the topic layout (partition, offset, timestamp)."""
     return numbered.select(
         "key", "value", F.lit(topic).alias("topic"),
         topic_partition(F.col("key"), partitions).alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_SHIFT) + F.col("position")).alias("offset"),
+        (F.lit(number).cast("bigint") * F.lit(_BATCH_SHIFT) + F.col("position")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
-def publish_batch(records: DataFrame, topic_dir: str, topic: str, batch_id: int) -> bool:
-    """Publish ``key, value`` rows as batch ``batch_id`` of a topic folder.
+def publish_batch(
+    records: DataFrame, topic_dir: str, topic: str, batch_id: int, writer: str = "main"
+) -> bool:
+    """Publish ``key, value`` rows as the writer's batch ``batch_id`` of a topic folder.
 
-    Returns false, writing nothing, when the batch was already published.  Its
+    Returns false, writing nothing, when the writer already published the batch.  Its
     rows are still computed: a streaming batch that is repeated after a failure
     must run to its end for its state to be committed.
     """
-    spark = records.sparkSession
-    final = batch_path(topic_dir, batch_id)
-    if path_exists(spark, final):
+    spark, topic_dir = records.sparkSession, topic_dir.rstrip("/")
+    number = next_batch(spark, topic_dir, writer, batch_id)
+    if number is None:
         run_through(records)
         return False
-    staging = f"{topic_dir.rstrip('/')}/_staging/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-    as_topic_records(with_positions(records, f"{staging}-rows"), topic, batch_id).write.parquet(staging)
+    name = batch_name(number, writer, batch_id)
+    staging = f"{topic_dir}/_staging/{name}-{uuid.uuid4().hex}"
+    as_topic_records(with_positions(records, f"{staging}-rows"), topic, number).write.parquet(staging)
     delete_own_path(spark, f"{staging}-rows")
-    if not rename_path(spark, staging, final):
+    if not rename_path(spark, staging, f"{topic_dir}/{name}"):
         delete_own_path(spark, staging)
         return False
     return True

@@ -19,16 +19,19 @@ Structured Streaming, so every job unions its inputs (tagged by side) and
 runs a single ``groupBy(city, product)`` aggregation in ``update`` mode: a
 ``sum`` per delta side and a ``max_by(value, offset)`` per table side.  State
 is one aggregation buffer per key.  Replayed deliveries of change records are
-dropped by a streaming deduplication on ``(partition, offset)`` before they
-are summed; table sides need none, because a replayed copy ties on offset.
+dropped before they are summed, by bitmaps of the offsets seen; table sides need
+none, because a replayed copy ties on offset.
 
 Progress lives in the checkpoint folder: restarting a job with the same
 checkpoint resumes after the last committed micro-batch.  Output batches are
-published whole and idempotently (see :mod:`stockflow.sources.sink`).
+published whole and idempotently (see :mod:`stockflow.sources.sink`).  A job that starts with
+a new checkpoint publishes after what the topic holds.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -48,7 +51,7 @@ from stockflow.operators.records import (
     valid_changes,
 )
 from stockflow.operators.tables import join_sides, latest_by_key
-from stockflow.sources.sink import publish_batch, publish_table
+from stockflow.sources.sink import delete_own_path, path_exists, publish_batch, publish_table, rename_path
 from stockflow.sources.topics import (
     LEVELS_TOPIC,
     TOTALS_TOPIC,
@@ -56,34 +59,33 @@ from stockflow.sources.topics import (
     read_topic_stream,
 )
 from stockflow.streaming.level_table import LevelTable
+from stockflow.streaming.stateful import unseen_records
 
 AVAILABLE_NOW = "available_now"
 
 Source = str | DataFrame
 Target = str | Callable[[DataFrame, int], object]
+Handler = Callable[[DataFrame, int, str], None]
 
 
 def _records(spark: SparkSession, source: Source, max_files: int | None) -> DataFrame:
     return source if isinstance(source, DataFrame) else read_topic_stream(spark, source, max_files)
 
 
-def _publish(records: DataFrame, target: Target, topic: str, batch_id: int) -> None:
+def _publish(records: DataFrame, target: Target, topic: str, batch_id: int, writer: str) -> None:
     if callable(target):
         target(records, batch_id)
     else:
-        publish_batch(records, target, topic, batch_id)
+        publish_batch(records, target, topic, batch_id, writer)
 
 
 def change_stream(
-    spark: SparkSession, changes: Source, max_files: int | None = None
+    spark: SparkSession, changes: Source, max_files: int | None = None,
+    columns: tuple[str, ...] = ("partition", "offset", *KEY, "qty"), seen: DataFrame | None = None,
 ) -> DataFrame:
-    """Valid change records of a topic as a stream, each record once.
-
-    Replays may come at any delay, so replay removal keeps one state row per
-    record for the life of the job.
-    """
+    """Valid change records of a topic as a stream, each record once, whenever its copies come."""
     decoded = decode_records(_records(spark, changes, max_files), CHANGE_MEMBER)
-    return valid_changes(decoded).dropDuplicates(["partition", "offset"])
+    return unseen_records(valid_changes(decoded).select(*columns), seen)
 
 
 def table_stream(
@@ -112,19 +114,28 @@ def start_query(spark: SparkSession, writer, state_partitions: int | None = None
         spark.conf.set(key, before)
 
 
-def _start(
-    frame: DataFrame, handler, checkpoint_dir: str, trigger: str | int, name: str | None,
-    state_partitions: int | None = None,
+def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the query of a checkpoint folder; a new folder has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def start_job(
+    frame: DataFrame, handler: Handler, checkpoint_dir: str, trigger: str | int,
+    state_partitions: int | None = None, mode: str = "update",
 ) -> StreamingQuery:
-    writer = frame.writeStream.outputMode("update").foreachBatch(handler).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    """Start a query whose handler gets each micro-batch, its id and the query's own id."""
+    own: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not own:
+            own.append(query_id(batch.sparkSession, checkpoint_dir))
+        handler(batch, batch_id, own[0])
+
+    writer = frame.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(trigger)} seconds")
-    if name:
-        writer = writer.queryName(name)
     return start_query(frame.sparkSession, writer, state_partitions)
 
 
@@ -160,20 +171,20 @@ def aggregate_changes_job(
     totals = changes.groupBy(*KEY).agg(F.sum(F.col("qty").cast("bigint")).alias("exact"))
     totals = totals.select(*KEY, wrap_int32(F.col("exact")).alias("total"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _publish(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id)
+    def handle(batch: DataFrame, batch_id: int, writer: str) -> None:
+        _publish(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id, writer)
 
-    return _start(totals, handle, checkpoint_dir, trigger, None, state_partitions)
+    return start_job(totals, handle, checkpoint_dir, trigger, state_partitions)
 
 
 def _levels_handler(levels_dir: Target, totals_dir: Target | None, table: LevelTable | None):
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, writer: str) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         if totals_dir:
-            _publish(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id)
-        _publish(_level_records(batch), levels_dir, LEVELS_TOPIC, batch_id)
+            _publish(_total_records(batch), totals_dir, TOTALS_TOPIC, batch_id, writer)
+        _publish(_level_records(batch), levels_dir, LEVELS_TOPIC, batch_id, writer)
         if table:
-            table.update(batch, batch_id)
+            table.update(batch, batch_id, writer)
         batch.unpersist()
 
     return handle
@@ -203,7 +214,15 @@ def join_stock_job(
         *KEY, "total", F.col("stock").alias("amount"),
         combine_level(F.col("total"), F.col("stock")).alias("level"),
     )
-    return _start(levels, _levels_handler(levels_dir, None, table), checkpoint_dir, trigger, None, state_partitions)
+    return start_job(levels, _levels_handler(levels_dir, None, table), checkpoint_dir, trigger, state_partitions)
+
+
+def level_updates(changes: DataFrame, stock: DataFrame) -> DataFrame:
+    """Total, amount and level of each key that streams of unique changes and of stock touch."""
+    joined = join_sides({"change": changes, "stock": stock}, summed=("change",))
+    total = F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact")))
+    levels = joined.select(*KEY, total.alias("total"), F.col("stock").alias("amount"))
+    return levels.withColumn("level", combine_level(F.col("total"), F.col("amount")))
 
 
 def fused_levels_job(
@@ -224,14 +243,72 @@ def fused_levels_job(
     the touched keys' totals and levels (a null level is a tombstone).  A
     ``table`` is kept at the current levels.
     """
-    changes = change_stream(spark, changes_dir, max_files_per_trigger)
-    stock = table_stream(spark, stock_dir, AMOUNT_MEMBER, max_files_per_trigger)
-    joined = join_sides({"change": changes, "stock": stock}, summed=("change",))
-    total = F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact")))
-    levels = joined.select(*KEY, total.alias("total"), F.col("stock").alias("amount"))
-    levels = levels.withColumn("level", combine_level(F.col("total"), F.col("amount")))
-    handler = _levels_handler(levels_dir, totals_dir, table)
-    return _start(levels, handler, checkpoint_dir, trigger, None, state_partitions)
+    carried = carried_state(spark, checkpoint_dir)
+    changes = change_stream(spark, changes_dir, max_files_per_trigger, seen=carried.get("seen"))
+    stock = table_stream(spark, stock_dir, AMOUNT_MEMBER, max_files_per_trigger).select(*KEY, "qty", "offset")
+    changes = changes.select(*KEY, "qty", "offset")
+    if carried:
+        changes, stock = changes.unionByName(carried["change"]), stock.unionByName(carried["stock"])
+    return start_job(
+        level_updates(changes, stock), _levels_handler(levels_dir, totals_dir, table), checkpoint_dir, trigger, state_partitions)
+
+
+# What a level job can take over from another: each key's total and latest stock, and the change records it has seen.
+_CARRIED = {
+    "change": "city string, product string, qty int, offset bigint",
+    "stock": "city string, product string, qty int, offset bigint",
+    "seen": "partition int, block bigint, seen binary",
+}
+
+
+def carry_state(spark: SparkSession, old_checkpoint: str, new_checkpoint: str) -> None:
+    """Let :func:`fused_levels_job` continue with a new checkpoint from an old one's state.
+
+    The new job may have another number of state partitions.  It reads its input from the
+    beginning, but counts no record again and needs none that has been removed since.  Stop
+    the old job first, and call this before the new job's first start.  The state is written
+    beside the new progress and read by the new job's first micro-batch.
+    """
+    root = f"{new_checkpoint.rstrip('/')}/carried"
+    operators = {
+        op.operatorName: op.operatorId for op in spark.read.format("state-metadata").load(old_checkpoint)
+        .select("operatorId", "operatorName").distinct().collect()
+    }
+
+    def state(operator: str) -> DataFrame:
+        return spark.read.format("statestore").option("operatorId", operators[operator]).load(old_checkpoint)
+
+    # The aggregates' buffers: the changes' sum and count, the latest stock value and its offset.
+    buffers = state("stateStoreSave").select("key.*", "value.*")
+    amount, = (name for name in buffers.columns if name.startswith("valueWith"))
+    order, = (name for name in buffers.columns if name.endswith("Ordering") and name != amount)
+    levels = buffers.select(
+        *KEY, F.col("sum").alias("exact"), F.col("count").alias("n_changes"), F.col(amount).alias("amount"),
+        F.col(order).alias("stock_offset"))
+    parts = {
+        "change": levels.where("n_changes > 0").select(
+            *KEY, wrap_int32(F.col("exact")).alias("qty"), F.lit(None).cast("bigint").alias("offset")),
+        "stock": levels.where("stock_offset IS NOT NULL").select(
+            *KEY, F.col("amount").alias("qty"), F.col("stock_offset").alias("offset")),
+        "seen": state("applyInPandasWithState").select("key.*", "value.groupState.seen"),
+    }
+    staging = f"{root}-{uuid.uuid4().hex}"
+    for name, rows in parts.items():
+        rows.write.parquet(f"{staging}/{name}")
+    if not rename_path(spark, staging, root):
+        delete_own_path(spark, staging)
+        raise FileExistsError(f"{new_checkpoint} has taken over a state already")
+
+
+def carried_state(spark: SparkSession, checkpoint_dir: str) -> dict[str, DataFrame]:
+    """Streams of the state that :func:`carry_state` wrote for a checkpoint; empty if it didn't."""
+    root = f"{checkpoint_dir.rstrip('/')}/carried"
+    if not path_exists(spark, root):
+        return {}
+    return {
+        name: spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{root}/{name}")
+        for name, schema in _CARRIED.items()
+    }
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -320,9 +397,9 @@ def publish_current_levels(
 def state_report(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Rows a job's state holds per operator and state partition, empty partitions included.
 
-    For a job that sums changes, ``dedupe`` keeps one row per change record ever seen and
-    ``stateStoreSave`` one per key.  Partitions that outgrow their executors' disks call for
-    more ``state_partitions``, which only a new checkpoint can have.
+    For a job that sums changes, ``applyInPandasWithState`` keeps one bitmap for every 32,768
+    offsets and ``stateStoreSave`` one row per key.  Partitions that outgrow their executors'
+    disks call for more ``state_partitions``: see :func:`carry_state`.
     """
     operators = (
         spark.read.format("state-metadata").load(checkpoint_dir)

@@ -166,7 +166,7 @@ def test_one_future_record_does_not_merge_blocks(spark):
     changes = spark.range(4000).selectExpr(f"cast({row} as {rec}) r").select("r.*")
     out = changelog.stock_level_changelog(changes, changes.where("false"), blocks=8)
     assert sorted(r.level for r in out.select("level").collect()) == list(range(1, 4001))
-    sizes = [r["count"] for r in changelog.merged_blocks(changes, changes.where("false"), blocks=8)
+    sizes = [r["count"] for r in changelog.merged_blocks(changelog.tagged_sides(changes, changes.where("false")), blocks=8)
              .groupBy("_blk").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1000
 

@@ -6,21 +6,24 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from helpers import assert_same_rows, rows
 
 from stockflow.plans import history, levels, reports
 from stockflow.session import local_path, work_dir
 from stockflow.sources.sink import ensure_dir, publish_batch
-from stockflow.sources.topics import TOTALS_TOPIC
+from stockflow.sources.topics import TOTALS_TOPIC, read_topic
 from stockflow.streaming import jobs, tables
+from stockflow.streaming.level_table import LevelTable
 
 
 def _stage(src: str, dest: str, parts: int = 3) -> str:
-    """Copy a table into a topic folder as ``parts`` files in table order."""
+    """Copy a table into a topic folder as ``parts`` files in offset order; the last repeats some old records."""
     import os
 
-    table = pq.read_table(src)
+    import pyarrow as pa
+
+    table = pq.read_table(src).sort_by("offset")
+    table = pa.concat_tables([table, table.slice(0, 100)])
     os.makedirs(dest, exist_ok=True)
     step = -(-table.num_rows // parts)
     for i in range(parts):
@@ -57,7 +60,8 @@ def test_fused_and_staged_equal_batch(spark, data_dir, topics):
     assert_same_rows(rows(jobs.current_levels(spark, staged_levels)), expected)
     # A replayed stage-one batch is skipped and changes nothing.
     replay = spark.createDataFrame([(b'{"city":"x","product":"y"}', b'{"change":1}')], "key binary, value binary")
-    assert not publish_batch(replay, staged_totals, TOTALS_TOPIC, 0)
+    writer = jobs.query_id(spark, f"{t['root']}/ck-staged/aggregate")
+    assert not publish_batch(replay, staged_totals, TOTALS_TOPIC, 0, writer)
 
 
 def test_restart_resumes_without_loss_or_repeat(spark, data_dir):
@@ -101,16 +105,7 @@ def test_stream_tables(spark, data_dir, topics):
     jobs.run_to_end(tables.running_total_stream_job(spark, t["changes"], f"{r}/o2", f"{r}/c2", max_files_per_trigger=1))
     emitted = tables.read_emitted(spark, f"{r}/o2")
     batch_history = history.running_total_changelog(spark, data_dir)
-    if data_dir.endswith("odd"):
-        # The odd copy is shuffled: records of a key arrive out of offset order
-        # across files, so per-record totals follow arrival; the final total
-        # of each key does not depend on it.
-        assert emitted.count() == batch_history.count()
-        final = emitted.groupBy("city", "product").agg(
-            F.max_by("total", F.struct("batch_id", "offset")).alias("total"))
-        assert_same_rows(rows(final), rows(levels.sum_changes_by_key(spark, data_dir)))
-    else:
-        assert_same_rows(rows(emitted.drop("batch_id")), rows(batch_history))
+    assert_same_rows(rows(emitted.drop("batch_id")), rows(batch_history))
     jobs.run_to_end(tables.city_rollup_stream_job(spark, t["stock"], t["changes"], f"{r}/o3", f"{r}/c3",
                                                   f"{r}/s3", max_files_per_trigger=1))
     last = tables.last_emitted(spark, f"{r}/o3", ["city"], tables.CITY_COLUMNS).where("n_keys > 0")
@@ -145,8 +140,6 @@ def test_level_history_stream_single_batch_equals_batch(spark, data_dir, topics)
 
 def test_stream_read_equals_batch_read(spark, data_dir, topics):
     """A topic folder read as a stream to the end gives the same records as a batch read."""
-    from stockflow.sources.topics import read_topic
-
     t, r = topics, topics["root"]
     jobs.run_to_end(tables.records_stream_job(spark, t["changes"], f"{r}/o7", f"{r}/c7", max_files_per_trigger=1))
     streamed = tables.read_emitted(spark, f"{r}/o7").drop("batch_id")
@@ -189,3 +182,80 @@ def test_late_stock_does_not_replace_newer_stock(spark, tmp_path):
     catch_up()
     last = tables.read_emitted(spark, str(tmp_path / "out")).where("topic = 'changes' and offset = 21")
     assert [r.level for r in last.collect()] == [52]
+
+
+LAYOUT = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def _add(spark, folder, *records):
+    """Made-up records (product, offset, value) of one city."""
+    made = [(b'{"city":"c","product":"%s"}' % product, value, "t", 0, offset, dt.datetime(2026, 3, 1, 0, 0, offset % 60))
+            for product, offset, value in records]
+    spark.createDataFrame(made, LAYOUT).coalesce(1).write.mode("append").parquet(str(folder))
+
+
+def test_a_job_without_its_old_progress_publishes_after_the_old_records(spark, tmp_path):
+    """One change of 5, then all progress is lost and a change of 7 arrives: the total is 12."""
+    def run(progress):
+        jobs.run_to_end(jobs.fused_levels_job(
+            spark, str(tmp_path / "stock"), str(tmp_path / "changes"), str(tmp_path / "totals"), str(tmp_path / "levels"),
+            str(tmp_path / progress), table=LevelTable(spark, str(tmp_path / "table"), "restarted_levels_test")))
+
+    def results():
+        return [sorted(rows(read)) for read in (
+            jobs.current_totals(spark, str(tmp_path / "totals")), jobs.current_levels(spark, str(tmp_path / "levels")),
+            spark.table("restarted_levels_test"))]
+
+    _add(spark, tmp_path / "changes", (b"a", 1, b'{"change":5}'))
+    _add(spark, tmp_path / "stock", (b"s", 1, b'{"amount":3}'))
+    run("first")
+    old = rows(read_topic(spark, str(tmp_path / "totals")))
+    assert results() == [[("c", "a", 5)], [("c", "a", 5), ("c", "s", 3)], [("c", "a", 5), ("c", "s", 3)]]
+    _add(spark, tmp_path / "changes", (b"a", 2, b'{"change":7}'))
+    _add(spark, tmp_path / "stock", (b"s", 2, None))
+    for progress in ("second", "second", "third"):
+        run(progress)
+        assert results() == [[("c", "a", 12)], [("c", "a", 12)], [("c", "a", 12)]]
+    now = rows(read_topic(spark, str(tmp_path / "totals")))
+    assert set(old) < set(now) and len({(r[3], r[4]) for r in now}) == len(now)
+    spark.sql("DROP VIEW restarted_levels_test")
+
+
+def test_more_state_partitions_without_the_old_input(spark, data_dir, tmp_path):
+    """Records counted by the old job are removed before the new one starts, but for some that come again."""
+    changes, stock = (pq.read_table(f"{data_dir}/{name}_records.parquet") for name in ("change", "stock"))
+    folders = {name: tmp_path / name for name in ("changes", "stock")}
+    for (name, folder), table in zip(folders.items(), (changes, stock)):
+        folder.mkdir()
+        pq.write_table(table.slice(0, table.num_rows // 2), folder / "a.parquet")
+
+    def run(progress, partitions):
+        jobs.run_to_end(jobs.fused_levels_job(
+            spark, str(folders["stock"]), str(folders["changes"]), str(tmp_path / "totals"), str(tmp_path / "levels"),
+            str(tmp_path / progress), state_partitions=partitions))
+
+    run("old", 4)
+    for (name, folder), table in zip(folders.items(), (changes, stock)):
+        (folder / "a.parquet").unlink()
+        pq.write_table(table.slice(table.num_rows // 3), folder / "b.parquet")
+    jobs.carry_state(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    run("new", 8)
+    run("new", 8)
+    report = jobs.state_report(spark, str(tmp_path / "new"))
+    assert report.where("state_partition = 7").count() == 2
+    expected = rows(levels.batch_stock_levels(spark, data_dir).select("city", "product", "level"))
+    assert_same_rows(rows(jobs.current_levels(spark, str(tmp_path / "levels"))), expected)
+    assert_same_rows(rows(jobs.current_totals(spark, str(tmp_path / "totals"))), rows(levels.sum_changes_by_key(spark, data_dir)))
+
+
+def test_state_of_seen_offsets_is_small(spark, tmp_path):
+    """20,000 made-up changes, each delivered three times in different batches."""
+    _add(spark, tmp_path / "changes", *[(b"a", k, b'{"change":1}') for k in range(20_000)])
+    for _ in range(3):
+        jobs.run_to_end(jobs.aggregate_changes_job(
+            spark, str(tmp_path / "changes"), str(tmp_path / "totals"), str(tmp_path / "progress")))
+        _add(spark, tmp_path / "changes", *[(b"a", k, b'{"change":1}') for k in range(0, 20_000, 2)] * 2)
+    assert rows(jobs.current_totals(spark, str(tmp_path / "totals"))) == [("c", "a", 20_000)]
+    state = spark.read.format("statestore").option("operatorId", 1).load(str(tmp_path / "progress"))
+    sizes = [len(r[0]) for r in state.select("value.groupState.seen").collect()]
+    assert len(sizes) == 1 and sizes[0] < 20_000 / 8
