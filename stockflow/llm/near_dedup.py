@@ -11,17 +11,19 @@ A pair with similarity 0.8 shares no band with a probability below 1 in 10 milli
 
 Groups of copies can be huge, so pairs within them are never all listed.  Equal sets are
 represented by one document.  Then every document is confirmed with its most similar candidate,
-and in further rounds with a few more of other components, which joins nearly all of a group.  The
-last round confirms every candidate pair whose components are still apart.
+and in a further round with a few more of other components, which joins nearly all of a group.
+Components that are still apart but have similar members are gathered with their full sets, each
+document once or a few times.  Every similar pair between them is confirmed where it is found, and
+only the links that join two components are returned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
@@ -33,6 +35,8 @@ HASHES, BANDS, BITS = 128, 32, 4
 LEAST_ESTIMATE = 0.6
 #: Members of one bucket that a task compares with as many others.
 TILE = 8192
+#: Shingles of one cluster that a task holds, and as many others.
+TILE_SHINGLES = 2**20
 #: Partners that each document is confirmed with, round by round, before all that are left.
 ROUNDS = (1, 8)
 
@@ -110,71 +114,134 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.iloc[first : first + 500]
-                sets = [s.view(np.int64) for s in shingle_sets(list(part["text"]), size)]
+                sets = [np.sort(s.view(np.int64)) for s in shingle_sets(list(part["text"]), size)]
                 yield pd.DataFrame({"id": part["id"].to_numpy(), "shingles": sets})
 
     return docs.mapInPandas(build, "id long, shingles array<long>")
 
 
-def likely_pairs(members: DataFrame, most: int | None) -> DataFrame:
-    """Candidate pairs (a, b, estimate) of buckets whose members lie in several components.
+PLACE = ["key", "row", "column"]
+
+
+def in_tiles(members: DataFrame, tiles: Column) -> DataFrame:
+    """Deal each group (``key``) to ``tiles`` parts and bring every two parts together once, as a tile."""
+    mine = F.pmod(F.xxhash64("id"), F.col("_tiles")).cast("int")
+    dealt = members.withColumn("_tiles", tiles.cast("int")).withColumn("_mine", mine).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    placed = dealt.withColumn("row", F.least("_mine", "_other")).withColumn("column", F.greatest("_mine", "_other"))
+    return placed.drop("_tiles", "_mine", "_other").repartition(*PLACE).sortWithinPartitions(*PLACE)
+
+
+def each_tile(
+    batches: Iterator[pd.DataFrame], compare: Callable[[pd.DataFrame], list[tuple]], names: list[str]
+) -> Iterator[pd.DataFrame]:
+    """Call ``compare`` for every tile; rows come sorted by tile, and one may continue in the next batch."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        place = batch[PLACE].to_numpy()
+        cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
+        if rest and (place[0] == rest[-1][PLACE].to_numpy()[-1]).all():
+            if not len(cuts):
+                rest.append(batch)
+                continue
+            rest.append(batch.iloc[: cuts[0]])
+            batch, cuts = batch.iloc[cuts[0] :], cuts[1:] - cuts[0]
+        found = compare(pd.concat(rest)) if rest else []
+        for first, end in zip([0, *cuts[:-1]], cuts):
+            found += compare(batch.iloc[first:end])
+        rest = [batch.iloc[cuts[-1] if len(cuts) else 0 :]]
+        yield pd.DataFrame(found, columns=names)
+    if rest:
+        yield pd.DataFrame(compare(pd.concat(rest)), columns=names)
+
+
+class Tile:
+    """Documents compared with each other by their signatures."""
+
+    def __init__(self, group: pd.DataFrame):
+        self.packed = np.frombuffer(b"".join(group["packed"]), np.uint64).reshape(len(group), -1)
+        self.ids, self.parts, self.size = (group[name].to_numpy() for name in ("id", "component", "n"))
+        values, counts = np.unique(self.parts, return_counts=True)
+        self.outside = np.flatnonzero(self.parts != values[counts.argmax()])
+
+    def similar(self, k: int, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and estimates of the documents with other labels that look similar to the k-th.
+
+        Sets whose sizes differ too much can't be similar.
+        """
+        others = np.flatnonzero(
+            (labels != labels[k]) & (np.minimum(self.size, self.size[k]) * 100 >= np.maximum(self.size, self.size[k]) * 80))
+        close = estimates(self.packed[k], self.packed[others])
+        return others[close >= LEAST_ESTIMATE], close[close >= LEAST_ESTIMATE]
+
+
+def divided_buckets(members: DataFrame) -> DataFrame:
+    """The tiles of all buckets (key, id, component, n, packed) whose members lie in several components."""
+    parts = members.groupBy("key").agg(
+        F.count("*").alias("_members"), F.min("component").alias("_first"), F.max("component").alias("_last"))
+    divided = members.join(parts.where("_first < _last").drop("_first", "_last"), "key")
+    return in_tiles(divided, F.ceil(F.col("_members") / TILE)).drop("_members")
+
+
+def likely_pairs(members: DataFrame, most: int) -> DataFrame:
+    """Candidate pairs (a, b): each document with its ``most`` most similar ones of other components."""
+    def compare(group: pd.DataFrame) -> list[tuple]:
+        tile, found = Tile(group), []
+        for k in tile.outside:
+            others, close = tile.similar(k, tile.parts)
+            best = np.lexsort((tile.ids[others], -close))[:most]
+            found += [(tile.ids[k], tile.ids[others[at]], close[at]) for at in best]
+        return found
 
-    ``members`` has key, id, component, packed.  Each member outside the bucket's largest
-    component is paired with the ``most`` most similar members of other components, or with all that
-    look similar if that is None.  Sets whose sizes differ too much can't be similar.  Buckets above TILE members are compared tile by tile.
-    """
-    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-    parts = parts.groupBy("key").agg(
-        F.count("*").alias("parts"), F.sum("n").alias("members"), F.max_by("component", F.struct("n", "component")).alias("main")
-    ).where("parts > 1")
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
-    mine = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    dealt = (
-        members.withColumnRenamed("n", "size").join(parts, "key").withColumn("tiles", tiles).withColumn("mine", mine)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("key", F.least("mine", "other").alias("row"), F.greatest("mine", "other").alias("column"),
-                "id", "component", (F.col("component") == F.col("main")).alias("inside"), F.col("size").alias("n"), "packed")
-    )
+    pairs = divided_buckets(members).mapInPandas(
+        lambda batches: each_tile(batches, compare, ["a", "b", "estimate"]), "a long, b long, estimate double")
+    best = Window.partitionBy("a").orderBy(F.col("estimate").desc(), "b")
+    pairs = pairs.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
-    def compare(group: pd.DataFrame) -> list[tuple[int, int, float]]:
-        packed = np.frombuffer(b"".join(group["packed"]), np.uint64).reshape(len(group), -1)
-        ids, parts, size = (group[name].to_numpy() for name in ("id", "component", "n"))
-        found = []
-        for k in np.flatnonzero(~group["inside"].to_numpy(bool)):
-            close = estimates(packed[k], packed)
-            close[(parts == parts[k]) | (np.minimum(size, size[k]) * 100 < np.maximum(size, size[k]) * 80)] = -1
-            similar = np.flatnonzero(close >= LEAST_ESTIMATE)
-            if most and len(similar) > most:
-                similar = similar[np.lexsort((ids[similar], -close[similar]))[:most]]
-            found += [(ids[k], ids[other], close[other]) for other in similar]
+
+def similar_components(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of components with similar members, enough to connect all such components."""
+    def compare(group: pd.DataFrame) -> list[tuple]:
+        tile, found = Tile(group), []
+        labels = tile.parts.copy()
+        for k in tile.outside:
+            others, _ = tile.similar(k, labels)
+            for label in np.unique(labels[others]):
+                found.append((tile.parts[k], tile.parts[others[labels[others] == label][0]]))
+                labels[labels == label] = labels[k]
         return found
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by bucket; a bucket may continue in the next batch."""
-        rest: list[pd.DataFrame] = []
-        for batch in batches:
-            place = batch[["key", "row", "column"]].to_numpy()
-            cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
-            if rest and (place[0] == rest[-1][["key", "row", "column"]].to_numpy()[-1]).all():
-                if not len(cuts):
-                    rest.append(batch)
-                    continue
-                rest.append(batch.iloc[: cuts[0]])
-                batch, cuts = batch.iloc[cuts[0] :], cuts[1:] - cuts[0]
-            found = compare(pd.concat(rest)) if rest else []
-            for first, end in zip([0, *cuts[:-1]], cuts):
-                found += compare(batch.iloc[first:end])
-            rest = [batch.iloc[cuts[-1] if len(cuts) else 0 :]]
-            yield pd.DataFrame(found, columns=["a", "b", "estimate"])
-        if rest:
-            yield pd.DataFrame(compare(pd.concat(rest)), columns=["a", "b", "estimate"])
-
-    place = ["key", "row", "column"]
-    pairs = dealt.repartition(*place).sortWithinPartitions(*place).mapInPandas(search, "a long, b long, estimate double")
-    if most:
-        best = Window.partitionBy("a").orderBy(F.col("estimate").desc(), "b")
-        pairs = pairs.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return divided_buckets(members).mapInPandas(
+        lambda batches: each_tile(batches, compare, ["a", "b"]), "a long, b long").distinct()
+
+
+def joining_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the components of each cluster, confirmed on full sets.
+
+    ``members`` has key (the cluster), id, component, n, packed, shingles.  A tile returns only links
+    that join two of its components, so always fewer than it has members.
+    """
+    def compare(group: pd.DataFrame) -> list[tuple]:
+        tile, found = Tile(group), []
+        sets, labels = list(group["shingles"]), tile.parts.copy()
+        for k in tile.outside:
+            others, _ = tile.similar(k, labels)
+            if not len(others):
+                continue
+            starts = np.cumsum([0, *tile.size[others[:-1]]])
+            theirs = np.concatenate([sets[other] for other in others])
+            at = np.searchsorted(sets[k], theirs).clip(max=len(sets[k]) - 1)
+            common = np.add.reduceat((sets[k][at] == theirs).astype(np.int64), starts)
+            linked = others[common * 100 >= (tile.size[k] + tile.size[others] - common) * percent]
+            for label in np.unique(labels[linked]):
+                found.append((tile.ids[k], tile.ids[linked[labels[linked] == label][0]]))
+                labels[labels == label] = labels[k]
+        return found
+
+    sizes = members.groupBy("key").agg(F.sum("n").alias("_shingles"))
+    tiles = in_tiles(members.join(sized(sizes), "key"), F.ceil(F.col("_shingles") / TILE_SHINGLES)).drop("_shingles")
+    return tiles.mapInPandas(lambda batches: each_tile(batches, compare, ["a", "b"]), "a long, b long")
 
 
 def near_duplicates(
@@ -206,15 +273,17 @@ def near_duplicates(
     sets = full_sets(texts.join(sized(wanted), "id"), shingle_words).dropDuplicates(["id"])
     sets = stored(sets, "near-sets", TEXTS_PER_BATCH)
 
-    links, found = None, None
-    for most in (*ROUNDS, None):
-        members = buckets.withColumn("component", F.col("id")) if found is None else buckets.join(
-            found, "id", "left"
-        ).withColumn("component", F.coalesce("component", "id"))
-        pairs = stored(likely_pairs(members, most), "near-pairs")
+    links, found = None, buckets.select("id", F.col("id").alias("component")).distinct()
+    for most in ROUNDS:
+        pairs = stored(likely_pairs(buckets.join(found, "id"), most), "near-pairs")
         more = stored(confirmed(pairs, sets, percent), "near-links")
         links = more if links is None else links.unionByName(more)
-        found = stored(components(links), "near-components")
+        found = stored(with_components(wanted, links), "near-components")
+    clusters = components(similar_components(buckets.join(found, "id")))
+    clusters = stored(clusters.select(F.col("id").alias("component"), F.col("component").alias("key")), "near-clusters")
+    apart = found.join(sized(clusters), "component").join(single.select("id", "n", "packed"), "id").join(sets, "id")
+    links = links.unionByName(stored(joining_links(apart, percent), "near-joined", TEXTS_PER_BATCH))
+    found = components(links)
 
     grouped = first.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", "n", F.coalesce("component", "first").alias("component")
@@ -226,6 +295,11 @@ def near_duplicates(
     )
 
 
+def with_components(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component) for all ids; one without links is its own component."""
+    return ids.join(components(links), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
