@@ -115,8 +115,11 @@ def stock_movement_between_times(
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals summed from change records against the latest published totals."""
-    changes = unique_changes(spark, data_dir)
-    totals = table_records(spark, data_dir, TOTAL_RECORDS)
+    return compare_totals(unique_changes(spark, data_dir), table_records(spark, data_dir, TOTAL_RECORDS))
+
+
+def compare_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per key, the sum of unique valid changes and the latest of a topic's running totals."""
     joined = join_sides({"change": changes, "total": totals}, summed=("change",))
     summed = F.when(F.col("change_count") > 0, wrap_int32(F.col("change_exact")))
     out = joined.select(*KEY, summed.alias("summed_total"), F.col("total").alias("published_total"))

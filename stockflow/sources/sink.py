@@ -84,14 +84,15 @@ def run_through(rows: DataFrame) -> None:
 
 def next_batch(spark: SparkSession, folder: str, writer: str, batch_id: int) -> int | None:
     """Number for a writer's batch, above all in the folder; None if the batch is there already."""
-    names = child_names(spark, folder, "batch-*")
+    names = child_names(spark, folder, "batch?*")
     if any(name.endswith(f"-{writer}-{batch_id}") for name in names):
         return None
-    return 1 + max((int(name.split("-")[1]) for name in names), default=-1)
+    return 1 + max((int(name[6:].split("-")[0]) for name in names), default=-1)
 
 
-def batch_name(number: int, writer: str, batch_id: int) -> str:
-    return f"batch-{number:012d}-{writer}-{batch_id}"
+def batch_name(number: int, writer: str, batch_id: int, mark: str = "-") -> str:
+    """``mark`` is "=" for a batch that is one partition of a partitioned table."""
+    return f"batch{mark}{number:012d}-{writer}-{batch_id}"
 
 
 def topic_partition(key: Column, partitions: int = TOPIC_PARTITIONS) -> Column:

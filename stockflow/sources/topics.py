@@ -128,13 +128,13 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = TOPIC_SCHEMA
 ) -> DataFrame:
     """Streaming read of a topic folder; new files become new micro-batches.
 
     A file counts whatever its modification time, so restored or copied files aren't skipped.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").option(
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
         "maxFileAge", "36500d"
     )
     if max_files_per_trigger:
