@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -28,9 +29,10 @@ from stockflow.llm.tables import TEXTS_PER_BATCH, literal_table, running_total,
 SEQUENCE = 2048
 #: Fillings looked at for one sequence before the best so far is taken.
 SEARCH_STEPS = 3000
-#: Words whose ids a Python worker remembers.
-CACHE_WORDS = 600_000
-_cache: dict[bytes, bytes] = {}
+#: Words whose ids a Python worker remembers, and as many older ones (about 50 MB each).
+CACHE_WORDS = 250_000
+_recent: dict[bytes, bytes] = {}
+_older: dict[bytes, bytes] = {}
 #: Between an ASCII letter and the punctuation mark that ends its word.
 _MARKS = re.compile(rb"(?<=[a-z])(?=[.,;:!?][\x20\x09-\x0D])")
 
@@ -95,17 +97,23 @@ def token_bytes(texts: list[bytes], tokenizer) -> list[bytes]:
 
     The tokenizer ignores case and never joins text across white space or from a letter to a
     punctuation mark, so each distinct word is encoded once.  Texts that may hold the
-    tokenizer's special tokens keep their case, which matters there.
+    tokenizer's special tokens keep their case, which matters there.  When the memory of words
+    is full, those used since it was last full stay.
     """
+    global _recent, _older
     words = [
         text.split() if b"<|" in text else _MARKS.sub(b" ", text.lower()).split() for text in texts
     ]
-    if len(_cache) > CACHE_WORDS:
-        _cache.clear()
-    new = [word for word in set().union(*words) if word not in _cache]
+    if len(_recent) > CACHE_WORDS:
+        _recent, _older = {}, _recent
+    new = set().union(*words).difference(_recent)
+    known = new.intersection(_older)
+    _recent.update((word, _older[word]) for word in known)
+    new = list(new - known)
     for word, coded in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        _cache[word] = np.array(coded.ids, "<u4").tobytes()
-    return [b"".join(map(_cache.__getitem__, text)) for text in words]
+        ids = coded.ids
+        _recent[word] = struct.pack(f"<{len(ids)}I", *ids)
+    return [b"".join(map(_recent.__getitem__, text)) for text in words]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int, end_id: int) -> DataFrame:

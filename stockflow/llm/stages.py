@@ -35,14 +35,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and cut documents so that sources weigh 1, 2, 3, 1, 2, 3 and so on.
 
     A document taken 2.5 times gives two rows with its whole text and one with the first half.
-    Documents without words take no room and stay.
+    Documents without words take no room and stay.  Rows that repeat an id are all taken as often
+    as one of them.
     """
-    taken = stored(
-        mixing.mix_sources(docs).select("doc_id", "size", "taken").dropDuplicates(["doc_id"]), "mix-taken"
-    )
-    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.ceil(F.col("taken") / F.col("size"))).cast("int")
-    left = F.col("taken") - F.col("_copy") * F.col("size")
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(mixing.first_words(F.col("text"), left))
+    taken = stored(mixing.mix_sources(docs).groupBy("doc_id").agg(
+        F.max(F.struct("size", "taken")).alias("_mix")).select("doc_id", "_mix.*"), "mix-taken")
+    taken = taken.select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = F.when(F.col("_size") == 0, F.lit(1)).otherwise(F.ceil(F.col("_taken") / F.col("_size"))).cast("int")
+    left = F.col("_taken") - F.col("_copy") * F.col("_size")
+    text = F.when(left >= F.col("_size"), F.col("text")).otherwise(mixing.first_words(F.col("text"), left))
     return (
         docs.join(sized(taken.withColumn("_copies", copies)), "doc_id")
         .where("_copies > 0")

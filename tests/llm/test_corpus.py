@@ -137,9 +137,8 @@ def test_mix_comes_near_its_targets(spark, texts):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 16
     assert all(r.taken <= 3 * r.size for r in rows)
     assert abs(sum(r.taken for r in rows) - sum(r.size for r in rows)) <= 8
-    assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(4), block_words=8).collect()) or None in {
-        r.source for r in rows
-    }
+    again = mixing.mix_sources(docs.repartition(4), block_words=8).collect()
+    assert sorted(rows, key=str) == sorted(again, key=str)
 
 
 def test_packing_fills_sequences_without_gaps(spark, texts):
