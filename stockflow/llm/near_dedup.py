@@ -11,7 +11,7 @@ A pair with similarity 0.8 shares no band with a probability below 1 in 10 milli
 
 Groups of copies can be huge, so pairs within them are never all listed.  Equal sets are
 represented by one document.  Then every document is confirmed with its most similar candidate,
-and in a further round with a few more of other components, which joins nearly all of a group.
+which joins most of a group.
 Components that are still apart but have similar members are gathered with their full sets, each
 document once or a few times.  Every similar pair between them is confirmed where it is found, and
 only the links that join two components are returned.
@@ -37,8 +37,8 @@ LEAST_ESTIMATE = 0.6
 TILE = 8192
 #: Shingles of one cluster that a task holds, and as many others.
 TILE_SHINGLES = 2**20
-#: Partners that each document is confirmed with, round by round, before all that are left.
-ROUNDS = (1, 8)
+#: Partners that each document is confirmed with, round by round, before components are compared.
+ROUNDS = (1,)
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
