@@ -87,7 +87,7 @@ def next_batch(spark: SparkSession, folder: str, writer: str, batch_id: int) ->
     names = child_names(spark, folder, "batch?*")
     if any(name.endswith(f"-{writer}-{batch_id}") for name in names):
         return None
-    return 1 + max((int(name[6:].split("-")[0]) for name in names), default=-1)
+    return max(batch_id, *(int(name[6:].split("-")[0]) + 1 for name in names), 0)
 
 
 def batch_name(number: int, writer: str, batch_id: int, mark: str = "-") -> str:
