@@ -2,8 +2,9 @@
 
 The mix is as large as the corpus.  It is cut into blocks of equally many words, and
 each block goes to the source with the highest quotient ``target / (2 * blocks won + 1)``.
-A source fills its blocks from its documents in a seeded order, starting over when
-they run out, so a source below its target repeats and one above it is cut.
+A source's blocks are dealt to the output shards as quotas.  Shard by shard, a source fills
+its quota from its documents in a seeded order, starting over when they run out, so a source
+below its target repeats and one above it is cut.
 
 The apportionment is exact but never lists every block: a divisor slightly too large
 gives the blocks that each source wins for certain, one slightly too small those it can
@@ -19,6 +20,7 @@ from stockflow.llm.tables import SPACES, running_total, sized, stored, words_in
 
 BLOCK_WORDS = 32
 MAX_REPEATS = 3
+SHARDS = 16
 
 
 def cycled_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
@@ -54,13 +56,16 @@ def capped_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFr
 
 
 def apportion(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Add ``blocks``, each source's number of blocks by highest quotients.
+    """Add ``blocks``, each source's number of blocks by highest quotients, and ``block_words``.
 
-    Ties go to the source that comes first by code point, null last.
+    Ties go to the source that comes first by code point, null last.  Blocks are smaller than
+    ``block_words`` where the smallest target is, so no source with words goes without a block.
     """
     whole = Window.partitionBy(F.lit(0))
-    seats = F.floor(F.sum("target").over(whole) / block_words + 0.5)
-    at = sources.withColumn("_n", F.count("*").over(whole)).withColumn("_seats", seats).withColumn(
+    smallest = F.floor(F.min(F.when(F.col("target") > 0, F.col("target"))).over(whole))
+    seats = F.floor(F.sum("target").over(whole) / F.col("block_words") + 0.5)
+    at = sources.withColumn("block_words", F.greatest(F.lit(1), F.least(F.lit(block_words), smallest)).cast("long"))
+    at = at.withColumn("_n", F.count("*").over(whole)).withColumn("_seats", seats).withColumn(
         "_total", F.sum("target").over(whole)
     )
 
@@ -81,33 +86,36 @@ def apportion(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         F.col("source").alias("_source")
     ).agg(F.count("*").alias("_extra"))
     return at.join(extra, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        *sources.columns, (F.col("_sure") + F.coalesce("_extra", F.lit(0))).alias("blocks")
+        *sources.columns, "block_words", (F.col("_sure") + F.coalesce("_extra", F.lit(0))).alias("blocks")
     )
 
 
-def shard_quotas(sources: DataFrame, shards: int) -> DataFrame:
-    """Blocks of each source in each output shard: (source, shard, blocks).
+def shard_quotas(blocks: Column, shards: int) -> Column:
+    """A source's quota of its ``blocks`` in each output shard, as an array.
 
-    A source's blocks are spread over the shards in the order of their quotients, so
-    every shard has nearly the same mix.
+    Blocks go to the shards in the order of their quotients, so every shard has nearly the same mix.
     """
     def before(shard: Column) -> Column:
-        return F.greatest(F.lit(0), F.ceil(shard * F.col("blocks") / shards - 0.5))
+        return F.greatest(F.lit(0), F.ceil(shard * blocks / shards - 0.5)).cast("long")
 
-    return sources.select("source", "blocks", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).select(
-        "source", "shard", (before(F.col("shard") + 1) - before(F.col("shard"))).cast("long").alias("blocks")
-    )
+    return F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: before(shard + 1) - before(shard))
+
+
+def sums_so_far(amounts: Column) -> Column:
+    """The sum of an array of whole numbers up to each of its members."""
+    return F.transform(amounts, lambda _, k: F.aggregate(F.slice(amounts, 1, k + 1), F.lit(0).cast("long"), lambda s, a: s + a))
 
 
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     weights=cycled_weights, seed: int = 17, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS,
+    shards: int = SHARDS,
 ) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted.
+    """How many words of each document the mix takes, repeats counted, and for which output shards.
 
     ``weights`` adds a column ``weight`` (above 0) to a table of (source, source_size).
-    Returns id, source, size, source_size, target, blocks, taken.  Other columns are
-    ignored.  Null and blank texts have size 0 and take 0.  A null source is a source of
+    Returns id, source, size, source_size, target, blocks, taken, and ``shard_words``, an array that
+    divides ``taken`` among the ``shards`` output shards.  Other columns are ignored.  Null and blank texts have size 0 and take 0.  A null source is a source of
     its own.  Rows that repeat an id are separate documents.  No document is taken more
     than ``max_repeats`` times; the last one that a source needs is taken in part.  An empty
     table gives no rows.
@@ -117,23 +125,29 @@ def mix_sources(
         F.xxhash64(F.lit(seed), id_col).alias("draw"),
     ), "mix-sizes")
     totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
+    plan = apportion(capped_targets(weights(totals), max_repeats), block_words)
+    ends = F.transform(sums_so_far(F.col("quotas")), lambda end: F.least(end * F.col("block_words"), F.col("limit")))
     plan = stored(
-        apportion(capped_targets(weights(totals), max_repeats), block_words).withColumn(
+        plan.withColumn("quotas", shard_quotas(F.col("blocks"), shards)).withColumn("ends", ends).withColumn(
             "source_key", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-        ), "mix-plan")
+        ).select("source", "source_key", "source_size", "target", "blocks", "ends"), "mix-plan")
     keyed = sizes.join(
         sized(plan.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))
     ).drop("_source")
     placed = running_total(keyed, ["source_key"], ["draw", "id", "size"], F.col("size"), "start")
-    words = F.least(F.col("blocks") * block_words, F.col("limit"))
-    rest = F.pmod(words, F.col("source_size")) - F.col("start")
-    taken = F.when(F.col("size") == 0, F.lit(0)).otherwise(
-        F.floor(words / F.col("source_size")) * F.col("size")
-        + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    )
-    return placed.select(
+
+    def taken_before(end: Column) -> Column:
+        """Words of this document among the first ``end`` words that its source gives."""
+        rest = F.pmod(end, F.col("source_size")) - F.col("start")
+        again = F.floor(end / F.col("source_size")) * F.col("size")
+        return (again + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("long")
+
+    upto = F.when(F.col("size") > 0, F.transform("ends", taken_before)).otherwise(
+        F.array_repeat(F.lit(0).cast("long"), shards))
+    return placed.withColumn("_upto", upto).select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "blocks",
-        taken.cast("long").alias("taken"),
+        F.element_at("_upto", -1).alias("taken"),
+        F.transform("_upto", lambda end, k: end - F.coalesce(F.get("_upto", k - 1), F.lit(0))).alias("shard_words"),
     )
 
 

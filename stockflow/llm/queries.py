@@ -40,7 +40,7 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 1, 2, 3, 1, 2, 3 and so on."""
     return mixing.mix_sources(table(spark, data_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "blocks"
+        "doc_id", "size", "source_size", "target", "taken", "source", "blocks", "shard_words"
     )
 
 

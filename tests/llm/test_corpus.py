@@ -131,16 +131,36 @@ def test_suffixes_are_in_order():
 
 def test_mix_comes_near_its_targets(spark, texts):
     docs = make(spark, texts * 3, source=lambda k: None if k % 9 == 0 else f"s{k % 5 % 3}")
-    rows = mixing.mix_sources(docs, block_words=8).collect()
+    rows = mixing.mix_sources(docs, block_words=8, shards=5).collect()
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 16
-    assert all(r.taken <= 3 * r.size for r in rows)
+        shards = [sum(words) for words in zip(*(r.shard_words for r in own))]
+        assert len(shards) == 5 and max(shards) - min(shards) <= 16
+    assert all(r.taken <= 3 * r.size and sum(r.shard_words) == r.taken for r in rows)
     assert abs(sum(r.taken for r in rows) - sum(r.size for r in rows)) <= 8
-    again = mixing.mix_sources(docs.repartition(4), block_words=8).collect()
+    again = mixing.mix_sources(docs.repartition(4), block_words=8, shards=5).collect()
     assert sorted(rows, key=str) == sorted(again, key=str)
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    targets = {"a": 7.0, "b": 100.5, "c": 33.0, "d": 0.0, None: 950.0}
+    frame = spark.createDataFrame(list(targets.items()), "source string, target double")
+    won = {r.source: r for r in mixing.apportion(frame, 4).collect()}
+    assert {r.block_words for r in won.values()} == {4}
+    seats = round(sum(targets.values()) / 4)
+    quotients = sorted(
+        ((t / (2 * k + 1), s) for s, t in targets.items() for k in range(seats)), key=lambda q: -q[0])[:seats]
+    assert {s: r.blocks for s, r in won.items()} == {s: sum(q[1] == s for q in quotients) for s in targets}
+
+
+def test_tiny_sources_stay_in_the_mix(spark):
+    """A corpus smaller than a block, and a source of one word beside a large one."""
+    assert sum(r.taken for r in mixing.mix_sources(make(spark, ["a b", "c", "d e"], lambda k: "s")).collect()) == 5
+    rows = mixing.mix_sources(make(spark, ["one", "w " * 5000], lambda k: f"s{k}")).collect()
+    assert {r.doc_id: r.taken for r in rows} == {0: 3, 1: 4998}
+
+
 def test_packing_fills_sequences_without_gaps(spark, texts):
     rows = packing.pack_documents(make(spark, texts), sequence=64).collect()
     packed = {}
