@@ -49,9 +49,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names in a folder that match a glob pattern; none if the folder is missing."""
+    """Names in a folder that match a glob pattern; none if the folder is missing.
+
+    A pattern with slashes gives names with as many.
+    """
     fs, hpath = _fs(spark, f"{folder.rstrip('/')}/{pattern}")
-    return sorted(status.getPath().getName() for status in fs.globStatus(hpath) or [])
+    parts = pattern.count("/") + 1
+    paths = [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+    return sorted("/".join(path.split("/")[-parts:]) for path in paths)
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
