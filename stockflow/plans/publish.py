@@ -21,7 +21,15 @@ from stockflow.operators.tables import join_sides
 from stockflow.plans.inputs import raw_records
 from stockflow.plans.levels import batch_stock_levels
 from stockflow.session import reliable_checkpoint, work_dir
-from stockflow.sources.sink import delete_own_path, path_exists, publish_batch, rename_path
+from stockflow.sources.sink import (
+    base_and_tail,
+    batch_number,
+    child_names,
+    delete_own_path,
+    path_exists,
+    publish_batch,
+    rename_path,
+)
 from stockflow.sources.topics import CHANGE_RECORDS, LEVELS_TOPIC, STOCK_RECORDS, read_topic
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -71,6 +79,31 @@ def compact_level_topic(spark: SparkSession, topic_dir: str, out_dir: str) -> Da
     return spark.read.parquet(out_dir).select(*KEY, "key", "value")
 
 
+def renew_base(spark: SparkSession, topic_dir: str, member: str = AMOUNT_MEMBER) -> bool:
+    """Give a published topic a new base: the last record per key of all batches so far.
+
+    It is made from the old base and the batches since, and ``streaming.jobs.current_levels`` and
+    ``current_totals`` then read it in place of those batches.  The log itself stays as it is, for
+    readers that want every record.  May run beside the job that publishes.  Returns false if
+    no batch is newer than the base.  Old bases stay until the caller removes them.
+    """
+    topic_dir = topic_dir.rstrip("/")
+    if any(not name.startswith(("batch-", "_", ".")) for name in child_names(spark, topic_dir, "*")):
+        raise ValueError(f"{topic_dir} holds records outside of published batches")
+    numbers = [batch_number(name) for name in child_names(spark, topic_dir, "batch-*")]
+    if not numbers:
+        return False
+    base = f"{topic_dir}/_bases/through-{max(numbers):012d}"
+    if path_exists(spark, base):
+        return False
+    staging = f"{topic_dir}/_staging/base-{uuid.uuid4().hex}"
+    compact_topic(read_topic(spark, base_and_tail(spark, topic_dir)), member).write.parquet(staging)
+    if rename_path(spark, staging, base):
+        return True
+    delete_own_path(spark, staging)
+    return False
+
+
 def level_records(levels: DataFrame) -> DataFrame:
     """Levels as compact JSON ``key, value`` records."""
     return levels.select(

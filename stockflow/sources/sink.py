@@ -92,7 +92,7 @@ def next_batch(spark: SparkSession, folder: str, writer: str, batch_id: int) ->
     names = child_names(spark, folder, "batch?*")
     if any(name.endswith(f"-{writer}-{batch_id}") for name in names):
         return None
-    return max(batch_id, *(int(name[6:].split("-")[0]) + 1 for name in names), 0)
+    return max(batch_id, *(batch_number(name) + 1 for name in names), 0)
 
 
 def batch_name(number: int, writer: str, batch_id: int, mark: str = "-") -> str:
@@ -100,6 +100,26 @@ def batch_name(number: int, writer: str, batch_id: int, mark: str = "-") -> str:
     return f"batch{mark}{number:012d}-{writer}-{batch_id}"
 
 
+def batch_number(name: str) -> int:
+    """The number that :func:`batch_name` put into a batch's name."""
+    return int(name[6:].split("-")[0])
+
+
+def base_and_tail(spark: SparkSession, topic_dir: str) -> str:
+    """A path that covers a topic's newest base and the batches published since.
+
+    A base has the last record of every key (see ``plans.publish.renew_base``), so these
+    folders give the same latest values as the whole log.  Without a base it is the whole topic.
+    """
+    topic_dir = topic_dir.rstrip("/")
+    bases = child_names(spark, topic_dir, "_bases/through-*")
+    if not bases:
+        return topic_dir
+    through = int(bases[-1].rpartition("-")[2])
+    later = [name for name in child_names(spark, topic_dir, "batch-*") if batch_number(name) > through]
+    return f"{topic_dir}/{{{','.join([bases[-1], *later])}}}"
+
+
 def topic_partition(key: Column, partitions: int = TOPIC_PARTITIONS) -> Column:
     """Partition number 0..partitions-1 that depends only on the key bytes."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")

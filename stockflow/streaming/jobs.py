@@ -51,7 +51,14 @@ from stockflow.operators.records import (
     valid_changes,
 )
 from stockflow.operators.tables import join_sides, latest_by_key
-from stockflow.sources.sink import delete_own_path, path_exists, publish_batch, publish_table, rename_path
+from stockflow.sources.sink import (
+    base_and_tail,
+    delete_own_path,
+    path_exists,
+    publish_batch,
+    publish_table,
+    rename_path,
+)
 from stockflow.sources.topics import (
     LEVELS_TOPIC,
     TOTALS_TOPIC,
@@ -369,8 +376,11 @@ def start_staged_levels(
 
 
 def latest_values(spark: SparkSession, topic_dir: str, member: str) -> DataFrame:
-    """A topic folder read as a table: per key, the latest value (null when deleted)."""
-    records = keyed_records(decode_records(read_topic(spark, topic_dir), member))
+    """A topic folder read as a table: per key, the latest value (null when deleted).
+
+    Of a topic with a base, only the base and the batches since are read.
+    """
+    records = keyed_records(decode_records(read_topic(spark, base_and_tail(spark, topic_dir)), member))
     return latest_by_key(records).select(*KEY, F.col("qty").alias("value"), "offset")
 
 
