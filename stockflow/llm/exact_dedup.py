@@ -4,11 +4,13 @@ Fingerprints of the documents arrive as a stream.  A keyed state in RocksDB keep
 every digest and without expiry, how often it was seen, the identifier of the document
 that stays and the file that holds its text.  Whenever a digest is seen again, the full
 bytes of the new text are compared with those of the document that stays; texts that
-share a digest but differ are told apart by their bytes.
+share a digest but differ are told apart by their bytes.  Only the files that hold such
+texts are read again.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from stockflow.session import work_dir
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEPT = "keep_id long, group_size long, file string"
+FILE = "_metadata.file_path"
 
 #: The same result in SQL, for tables small enough to group by their texts.
 EXACT_DUPLICATES_SQL = """
@@ -34,6 +37,21 @@ def sha256_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def file_of(docs: DataFrame) -> Column:
+    """The file that holds each row, or an empty text if ``docs`` isn't read straight from files."""
+    try:
+        return F.col(FILE) if docs.select(FILE).columns else F.lit("")
+    except AnalysisException:
+        return F.lit("")
+
+
+def in_files(docs: DataFrame, files: list[str]) -> DataFrame:
+    """The rows of ``docs`` in the named files; Spark skips all other files.  An empty name keeps all rows."""
+    if "" in files:
+        return docs
+    return docs.where(F.col(FILE).isin(files) if files else F.lit(False))
+
+
 def seen_digests(arrivals: DataFrame, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over the stored ``arrivals`` and return the state's last word per digest.
 
@@ -82,18 +100,21 @@ def exact_duplicates(
     text = F.coalesce(F.col(text_col), F.lit(""))
     arrivals = stored(docs.select(
         F.col(id_col).cast("long").alias("id"), digest(text).alias("digest"),
-        F.sha2(text, 256).alias("sha"), F.input_file_name().alias("file"),
+        F.sha2(text, 256).alias("sha"), file_of(docs).alias("file"),
     ), "dedup-arrivals")
     if arrivals.isEmpty():
         known = arrivals.select("digest", F.col("id").alias("keep_id"), F.lit(1).alias("group_size"), "file")
     else:
         known = seen_digests(arrivals, work_dir(spark, "dedup-state"), files_per_batch)
-    found = stored(arrivals.join(known.drop("file"), "digest").drop("file"), "dedup-found")
-
-    hits = found.where("group_size > 1 AND id < keep_id").select("id", "keep_id")
-    hits = stored(hits.unionByName(hits.select(F.col("keep_id").alias("id"), "keep_id").distinct()), "dedup-hits")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    again = texts.join(sized(hits), "id")
+    found = stored(arrivals.join(known.withColumnRenamed("file", "kept_file"), "digest"), "dedup-found")
+
+    hits = found.where("group_size > 1 AND id < keep_id").select("id", "keep_id", "file", "kept_file")
+    staying = hits.select(F.col("keep_id").alias("id"), "keep_id", F.col("kept_file").alias("file")).distinct()
+    hits = stored(hits.drop("kept_file").unionByName(staying), "dedup-hits")
+    # At most the names of the table's files, which Spark's driver lists for every scan.
+    files = [row.file for row in hits.select("file").distinct().collect()]
+    columns = F.col(id_col).cast("long").alias("id"), text.alias("text")
+    again = in_files(docs, files).select(*columns).join(sized(hits.drop("file")), "id")
     kept = again.where("id = keep_id").select("keep_id", F.col("text").alias("kept_text")).dropDuplicates(["keep_id"])
     differ = stored(
         again.where("id < keep_id").join(kept, "keep_id").where("text <> kept_text").select("keep_id").distinct(),
@@ -102,7 +123,7 @@ def exact_duplicates(
     result = found.select("id", "keep_id", "group_size", "sha")
     if not differ.isEmpty():
         mixed = found.join(differ, "keep_id", "left_semi").select("id")
-        own = texts.join(mixed.distinct(), "id")
+        own = docs.select(*columns).join(mixed.distinct(), "id")
         groups = own.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
         apart = own.join(groups, "text").select("id", "keep_id", "group_size", F.sha2("text", 256).alias("sha"))
         result = result.join(differ, "keep_id", "left_anti").select(*result.columns).unionByName(apart)
