@@ -105,15 +105,61 @@ def _struct(members: dict[str, Column], schema: StructType) -> Column:
     return F.struct(*[_optional(members[f.name], f.dataType).alias(f.name) for f in schema])
 
 
+# Digits that every number of a whole type can have.
+_DIGITS = {ByteType: 2, ShortType: 4, IntegerType: 9, LongType: 18}
+_GAP = r"[ \t\n\r]*+"
+
+
+def plain_pattern(schema: StructType) -> str | None:
+    """A pattern for objects with just the declared members in their order, or None.
+
+    It takes strings without escapes and short whole numbers, and captures each member's value with
+    the quote before it.  Schemas with other types, or whose first member is optional, have none.
+    """
+    pattern = rf"\A{_GAP}\{{{_GAP}"
+    for number, field in enumerate(schema):
+        digits = _DIGITS.get(type(field.dataType))
+        if not digits and field.dataType != StringType() or not number and field.nullable or not field.name.isidentifier():
+            return None
+        value = rf"-?(?:0|[1-9][0-9]{{0,{digits - 1}}}+)" if digits else r'"[^"\\\x00-\x1f]*+'
+        member = rf'"{field.name}"{_GAP}:{_GAP}({value}){"" if digits else chr(34)}{_GAP}'
+        pattern += rf"(?:{',' + _GAP if number else ''}{member}){'?+' if field.nullable else ''}"
+    return rf"{pattern}\}}{_GAP}\z" if len(schema) else None
+
+
+def plain_values(text: Column, schema: StructType) -> Column:
+    """What :func:`plain_pattern` captures, after an empty first element; null if the text isn't plain."""
+    pattern = plain_pattern(schema)
+    if not pattern:
+        return F.lit(None).cast("array<string>")
+    # No JSON text starts with the separator, and no plain string holds it.
+    values = F.regexp_replace(text, pattern, "".join(f"\x01${n}" for n in range(1, len(schema) + 1)))
+    return F.when(~F.startswith(text, F.lit("\x01")) & F.startswith(values, F.lit("\x01")), F.split(values, "\x01"))
+
+
+def _plain_struct(values: Column, schema: StructType) -> Column:
+    members = []
+    for number, field in enumerate(schema, 1):
+        value = F.get(values, F.lit(number))
+        value = F.substring(value, 2, 2**31 - 1) if field.dataType == StringType() else value.cast(field.dataType)
+        members.append(F.when(F.get(values, F.lit(number)) != "", value).alias(field.name))
+    return F.struct(*members)
+
+
 def decode_declared(records: DataFrame, declared: dict[str, StructType]) -> DataFrame:
     """Replace byte columns by structs with the declared members; null where one doesn't decode.
 
     ``declared`` maps a column (such as ``key`` or ``value``) to its schema.  Other
-    columns pass through.  Parsing and reading are separate projections, so that
-    each text is parsed once.
+    columns pass through.  Plain texts are read by a pattern, and only the others are parsed,
+    which takes some hundred times as long.  Parsing and reading are separate projections, so
+    that each text is parsed once.
     """
-    others = [c for c in records.columns if c not in declared]
-    texts = records.select(*others, *[utf8_text(c).alias(c) for c in declared])
+    passed = [c for c in records.columns if c not in declared]
+    plain = {c: f"_plain_{c}" for c in declared}
+    others = [*passed, *plain.values()]
+    texts = records.select(*passed, *[utf8_text(c).alias(c) for c in declared])
+    texts = texts.select("*", *[plain_values(F.col(c), schema).alias(plain[c]) for c, schema in declared.items()])
+    texts = texts.select(*others, *[F.when(F.col(plain[c]).isNull(), F.col(c)).alias(c) for c in declared])
     parsed = texts.select(*others, *[
         F.struct(
             single_object(parse_object(F.col(c), {f.name: "variant" for f in schema}), closes_object(F.col(c))).alias("o"),
@@ -122,13 +168,15 @@ def decode_declared(records: DataFrame, declared: dict[str, StructType]) -> Data
     ])
     # One row per record through ``inline``, so that later filters don't repeat the parse.
     parsed = parsed.select(*others, F.inline(F.array(F.struct(*declared))))
-    return parsed.select(*others, *[
-        F.when(
-            F.col(f"{c}.o").isNotNull() & F.col(f"{c}.whole")
-            & _all_fit({f.name: F.col(f"{c}.o")[f.name] for f in schema}, schema),
-            _struct({f.name: F.col(f"{c}.o")[f.name] for f in schema}, schema),
-        ).alias(c) for c, schema in declared.items()
-    ])
+
+    def members(c: str, schema: StructType) -> Column:
+        found = {f.name: F.col(f"{c}.o")[f.name] for f in schema}
+        fits = F.col(f"{c}.o").isNotNull() & F.col(f"{c}.whole") & _all_fit(found, schema)
+        if plain_pattern(schema) is None:
+            return F.when(fits, _struct(found, schema))
+        return F.when(F.col(plain[c]).isNotNull(), _plain_struct(F.col(plain[c]), schema)).when(fits, _struct(found, schema))
+
+    return parsed.select(*passed, *[members(c, schema).alias(c) for c, schema in declared.items()])
 
 
 def _long_literals_are_whole(text: Column, schema: StructType) -> Column:

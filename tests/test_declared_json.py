@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 )
 from test_records import VALUE_CASES
 
-from stockflow.functions.declared_json import decode_declared, encode_declared
+from stockflow.functions.declared_json import decode_declared, encode_declared, plain_values
 from stockflow.plans.decode import decode_declared_types
 
 SCHEMA = StructType([
@@ -65,6 +65,20 @@ def test_whole_numbers_are_read_as_in_change_records(spark):
     assert [r.change for r in got] == [want for _, want in VALUE_CASES]
 
 
+@pytest.mark.parametrize(("text", "plain", "want"), [
+    ('{"id":7,"note":"a b"}', True, (7, "a b")), ('{ "id" : -7 , "note" : "" }\n', True, (-7, "")), ('{"id":7}', True, (7, None)),
+    ('{"id":07}', False, None), ('{"id":7,}', False, None), ('{"id":7 "note":"a"}', False, None), ('{"id":7} x', False, None),
+    ('{"id":7,"note":"a\\n"}', False, (7, "a\n")), ('{"note":"a","id":7}', False, (7, "a")), ('{"id":7,"note":null}', False, (7, None)),
+    ('{"id":2147483648}', False, None), ('\x01"7\x01"a', False, None), ('{"id":7,"note":"a\x01"}', False, None),
+])
+def test_plain_texts_are_read_without_a_parse(spark, text, plain, want):
+    schema = StructType([StructField("id", IntegerType(), nullable=False), StructField("note", StringType())])
+    values = spark.createDataFrame([(text,)], "t string").select(plain_values(F.col("t"), schema))
+    assert (values.first()[0] is not None) == plain
+    got = _decode(spark, [text.encode()], schema).first()["value"]
+    assert (got and tuple(got)) == want
+
+
 def test_change_records_equal_the_model(spark, data_dir):
     def optional(text, member, read):
         """Whether the member is absent, null or readable, and its value."""
