@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stockflow.functions.int32 import wrap_int32
 from stockflow.functions.json_codec import encode_int_value, encode_key
 from stockflow.operators.records import CHANGE_MEMBER, KEY, decode_records, keyed_records, unique_records
 from stockflow.plans.inputs import raw_records, table_records, unique_changes
@@ -94,11 +95,19 @@ def repair_totals(changes: DataFrame, totals: DataFrame, topic_dir: str) -> Data
         *KEY, "published_total", "partition", "offset", "key", "value")
 
 
+def change_balances(changes: DataFrame) -> DataFrame:
+    """One change per key with the wrapped sum of all its changes, in the key's largest partition."""
+    return changes.groupBy(*KEY).agg(
+        wrap_int32(F.sum(F.col("qty").cast("bigint"))).alias("qty"), F.max("partition").alias("partition"),
+        F.max("offset").alias("offset"))
+
+
 def job_repair_totals(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Correct a copy of the totals topic so that it agrees with the change log, and check that it does."""
     topic_dir = topic_dir or work_dir(spark, "repaired-totals")
     raw_records(spark, data_dir, TOTAL_RECORDS).write.parquet(f"{topic_dir}/records")
-    changes = unique_changes(spark, data_dir)
+    # One balance per key stands for its changes, so the log is decoded once for all that follows.
+    changes = reliable_checkpoint(change_balances(unique_changes(spark, data_dir)))
     corrections = repair_totals(changes, table_records(spark, data_dir, TOTAL_RECORDS), topic_dir)
     left = compare_totals(changes, topic_table(spark, topic_dir)).where(~F.col("matches"))
     if not left.isEmpty():

@@ -10,6 +10,7 @@ from helpers import assert_same_rows, rows
 from stockflow.operators.records import unique_records
 from stockflow.plans import audit
 from stockflow.plans.inputs import table_records, unique_changes
+from stockflow.plans.levels import compare_totals
 from stockflow.session import work_dir
 
 
@@ -34,6 +35,16 @@ def test_stock_count_variance(spark, data_dir):
     assert_same_rows(rows(audit.count_variance(unique_changes(spark, data_dir, columns=cols), stock, blocks=60)), expected)
 
 
+def test_a_balance_stands_for_all_changes_of_its_key(spark):
+    changes = spark.createDataFrame(
+        [("a", "x", 2**31 - 1, 3, 10), ("a", "x", 2, 3, 11), ("a", "y", 5, 4, 7)],
+        "city string, product string, qty int, partition int, offset bigint")
+    balances = audit.change_balances(changes)
+    assert_same_rows(rows(balances), [("a", "x", -(2**31) + 1, 3, 11), ("a", "y", 5, 4, 7)])
+    totals = changes.where("product = 'y'")
+    assert_same_rows(rows(compare_totals(balances, totals)), rows(compare_totals(changes, totals)))
+
+
 def test_repaired_totals_agree_with_the_changes(spark, data_dir):
     topic = work_dir(spark, "repair-test")
     got = audit.job_repair_totals(spark, data_dir, topic).collect()
