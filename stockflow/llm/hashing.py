@@ -13,8 +13,8 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 2**64)
-#: Bytes hashed at once; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+#: Bytes hashed at once, which takes many times their memory; a longer text is hashed alone.
+CHUNK_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True

@@ -31,6 +31,8 @@ SEQUENCE = 2048
 SEARCH_STEPS = 3000
 #: Words whose ids a Python worker remembers, and as many older ones (about 50 MB each).
 CACHE_WORDS = 250_000
+#: Words encoded at once: the tokenizer's own result for a word takes far more memory than its ids.
+WORDS_AT_ONCE = 2_000
 _recent: dict[bytes, bytes] = {}
 _older: dict[bytes, bytes] = {}
 #: Between an ASCII letter and the punctuation mark that ends its word.
@@ -110,9 +112,11 @@ def token_bytes(texts: list[bytes], tokenizer) -> list[bytes]:
     known = new.intersection(_older)
     _recent.update((word, _older[word]) for word in known)
     new = list(new - known)
-    for word, coded in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        ids = coded.ids
-        _recent[word] = struct.pack(f"<{len(ids)}I", *ids)
+    for at in range(0, len(new), WORDS_AT_ONCE):
+        part = new[at : at + WORDS_AT_ONCE]
+        for word, coded in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
+            ids = coded.ids
+            _recent[word] = struct.pack(f"<{len(ids)}I", *ids)
     return [b"".join(map(_recent.__getitem__, text)) for text in words]
 
 

@@ -55,10 +55,12 @@ def scores(weights: np.ndarray, texts: list[bytes]) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0)
 
 
-def telling(row: np.ndarray, column: np.ndarray, grades: np.ndarray) -> np.ndarray:
+def telling(found: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> np.ndarray:
     """Features whose share of documents differs by LEAST_Z standard errors between grade 0 and the rest."""
     n = [max(1, (grades == 0).sum()), max(1, (grades > 0).sum())]
-    clean, other = (np.bincount(column[(grades[row] > 0) == k], minlength=FEATURES) for k in (False, True))
+    clean, other = counts = np.zeros((2, FEATURES), np.int64)
+    for (own, _), grade in zip(found, grades):
+        counts[int(grade > 0), own] += 1
     share = (clean + other) / len(grades)
     error = np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
     return np.abs(other / n[1] - clean / n[0]) > LEAST_Z * np.maximum(error, 1e-9)
@@ -69,18 +71,19 @@ def fit(texts: list[bytes], grades: np.ndarray, steps: int = 150, rate: float =
 
     Every grade has the same total weight, whatever its share of the sample.
     """
-    rows, columns, values = [], [], []
+    found = []  # each text's features and their values
     for numbers, first in features(texts):
         for k in range(len(first) - 1):
             own, n = np.unique(numbers[first[k] : first[k + 1]], return_counts=True)
-            rows.append(np.array([len(own)]))
-            columns.append(own.astype(np.int32))
-            values.append((n * SCALE / max(1, first[k + 1] - first[k])).astype(np.float32))
-    size = np.concatenate(rows)
-    row, column, value = np.repeat(np.arange(len(size)), size), np.concatenate(columns), np.concatenate(values)
-    tells = telling(row, column, grades)
-    keep = tells[column]
-    row, column, value = row[keep], column[keep], value[keep]
+            found.append((own.astype(np.int32), (n * SCALE / max(1, first[k + 1] - first[k])).astype(np.float32)))
+    tells = telling(found, grades)
+    # Few features tell, so the others are dropped text by text, before the texts are joined.
+    for k, (own, value) in enumerate(found):
+        keep = tells[own]
+        found[k] = own[keep], value[keep]
+    row = np.repeat(np.arange(len(found)), [len(own) for own, _ in found])
+    column, value = (np.concatenate(parts) for parts in zip(*found))
+    del found
     top = int(grades.max())
     share = np.bincount(grades, minlength=top + 1)
     each = (1 / np.maximum(share, 1) / (share > 0).sum())[grades]

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import exact_dedup, mixing, near_dedup, packing, queries, severity
-from stockflow.llm.tables import sized, stored
+from stockflow.llm.tables import TEXTS_PER_BATCH, sized, stored
 
 
 def keep_ids(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """The documents whose ids aren't in ``dropped``."""
-    ids = sized(stored(dropped.select("doc_id").distinct(), name))
+    ids = sized(stored(dropped.select("doc_id").distinct(), name, TEXTS_PER_BATCH))
     return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
