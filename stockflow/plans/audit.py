Compare the stock counts of small keys after one shuffle

Symptom: stock_count_variance shuffled several times what it read, as it dealt every record by range, dealt it again by key and range, and shuffled a summary of nearly every key to carry sums over ranges.
Evidence: over 5 million changes and 1.2 million stock records (Spark's event log, 12 shuffle partitions), 858 MB written to shuffles and 1,108 MB read from an input of 127 MB. The range step read its input twice, once only to find the ranges.
Fix: keys with at most 262,144 records are dealt once by key and compared in one sorted pass. Only keys with more records still go through the ranges, so no task gets more of one key than that. Nothing depends on a broadcast that grows with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1553 -> 1514 s, shuffle 8.33 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 32 -> 45 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7357 -> 6696 s, shuffle 51.54 -> 31.17 GB, spill 0.42 -> 0.00 GB, read 7.66 -> 7.67 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 843 -> 537 MB; with hot keys, at 1 GB of input CPU 1592 -> 1552 s, shuffle 8.33 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from stockflow.functions.int32 import wrap_int32
 from stockflow.functions.json_codec import encode_int_value, encode_key
 from stockflow.operators.records import CHANGE_MEMBER, KEY, decode_records, keyed_records, unique_records
+from stockflow.operators.scans import SINGLE_BLOCKS, TASK_ROWS, split_large_groups
 from stockflow.plans.inputs import raw_records, table_records, unique_changes
 from stockflow.plans.levels import compare_totals
 from stockflow.session import reliable_checkpoint, work_dir
@@ -21,39 +22,58 @@ from stockflow.sources.topics import STOCK_RECORDS, TOTAL_RECORDS, TOTALS_TOPIC,
 TIMELINE = ["timestamp", "rank", "offset", "partition"]
 
 
-def count_variance(changes: DataFrame, stock: DataFrame, blocks: int | None = None) -> DataFrame:
+def count_variance(
+    changes: DataFrame, stock: DataFrame, task_rows: int = TASK_ROWS, blocks: int | None = None
+) -> DataFrame:
     """Each stock count against the preceding one plus the changes booked in between.
 
-    ``changes``: unique valid change records; ``stock``: unique keyed stock records.  Rows are
-    cut into ranges of about equal size (``blocks``, by default the session's shuffle partitions),
-    and sums and preceding counts are carried over them, so a key with many rows spans many tasks.
+    ``changes``: unique valid change records; ``stock``: unique keyed stock records.  A key with at
+    most ``task_rows`` records is scanned in one task.  The rows of the others are cut into ranges of
+    about equal size (``blocks``, by default the session's shuffle partitions), and sums and preceding
+    counts are carried over them, so a key with many rows spans many tasks.
     """
     cols = ["partition", "offset", "timestamp", *KEY, "qty"]
     rows = changes.select(*cols, F.lit(1).alias("rank")).unionByName(stock.select(*cols, F.lit(0).alias("rank")))
+    small, large = split_large_groups(reliable_checkpoint(rows), KEY, task_rows // SINGLE_BLOCKS)
+    inside = Window.partitionBy(*KEY, "_blk").orderBy(*TIMELINE)
+    previous = _booked_counts(small, inside).withColumn("_previous", F.lag(F.struct("qty", "booked")).over(inside))
+    if large is not None:
+        previous = previous.unionByName(_previous_over_ranges(large, inside, blocks))
+    expected = F.col("_previous.qty") + F.col("booked") - F.col("_previous.booked")
+    return previous.where("qty IS NOT NULL AND _previous.qty IS NOT NULL").select(
+        "partition", "offset", *KEY, F.col("timestamp").alias("counted_at"), F.col("qty").alias("amount"),
+        expected.alias("expected"), (F.col("qty") - expected).alias("difference"),
+    )
+
+
+def _delta() -> Column:
+    return F.when(F.col("rank") == 1, F.col("qty").cast("bigint"))
+
+
+def _booked_counts(rows: DataFrame, inside: WindowSpec) -> DataFrame:
+    """The stock records with ``booked``, the sum of the changes before them in their block."""
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("booked", F.coalesce(F.sum(_delta()).over(upto), F.lit(0))).where("rank = 0")
+
+
+def _previous_over_ranges(rows: DataFrame, inside: WindowSpec, blocks: int | None) -> DataFrame:
+    """The stock records of keys with many rows, with ``booked`` and the preceding record ``_previous``."""
     blocks = blocks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = reliable_checkpoint(
         rows.repartitionByRange(blocks, *KEY, *TIMELINE).withColumn("_blk", F.spark_partition_id()))
-
-    delta = F.when(F.col("rank") == 1, F.col("qty").cast("bigint"))
-    inside = Window.partitionBy(*KEY, "_blk").orderBy(*TIMELINE)
-    earlier = Window.partitionBy(*KEY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*KEY, "_blk").agg(F.sum(delta).alias("_sum")).select(
+    by_block = Window.partitionBy(*KEY).orderBy("_blk")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*KEY, "_blk").agg(F.sum(_delta()).alias("_sum")).select(
         *KEY, "_blk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
-    booked = F.coalesce(F.sum(delta).over(inside.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
     counts = reliable_checkpoint(
-        rows.withColumn("booked", booked).where("rank = 0").join(sums, [*KEY, "_blk"])
-        .withColumn("booked", F.col("booked") + F.col("_before")))
+        _booked_counts(rows, inside).join(sums, [*KEY, "_blk"])
+        .withColumn("booked", F.col("booked") + F.col("_before")).drop("_before"))
 
     count = F.struct("qty", "booked")
     last = counts.groupBy(*KEY, "_blk").agg(F.max_by(count, F.struct(*TIMELINE)).alias("_last"))
-    carried = last.select(*KEY, "_blk", F.lag("_last").over(Window.partitionBy(*KEY).orderBy("_blk")).alias("_carried"))
-    previous = counts.withColumn("_previous", F.lag(count).over(inside)).join(carried, [*KEY, "_blk"]).withColumn(
-        "_previous", F.coalesce("_previous", "_carried"))
-    expected = F.col("_previous.qty") + F.col("booked") - F.col("_previous.booked")
-    return previous.where("qty IS NOT NULL AND _previous.qty IS NOT NULL").select(
-        "partition", "offset", *KEY, F.col("timestamp").alias("counted_at"), F.col("qty").alias("amount"),
-        expected.alias("expected"), (F.col("qty") - expected).alias("difference"),
-    )
+    carried = last.select(*KEY, "_blk", F.lag("_last").over(by_block).alias("_carried"))
+    return counts.withColumn("_previous", F.lag(count).over(inside)).join(carried, [*KEY, "_blk"]).withColumn(
+        "_previous", F.coalesce("_previous", "_carried")).drop("_carried")
 
 
 def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:

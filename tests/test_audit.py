@@ -31,8 +31,18 @@ def test_stock_count_variance(spark, data_dir):
     assert_same_rows(rows(audit.stock_count_variance(spark, data_dir)), expected)
     cols = ("timestamp", "city", "product", "qty")
     stock = unique_records(table_records(spark, data_dir, "stock_records").select("partition", "offset", *cols))
-    # Many small ranges, so that keys span several.
-    assert_same_rows(rows(audit.count_variance(unique_changes(spark, data_dir, columns=cols), stock, blocks=60)), expected)
+    changes = unique_changes(spark, data_dir, columns=cols)
+    # Many small ranges for all keys with more than 16 records, and for all keys, so that keys span several.
+    for task_rows in (16, 0):
+        assert_same_rows(rows(audit.count_variance(changes, stock, task_rows, blocks=60)), expected)
+
+
+def test_counts_of_small_keys_take_one_shuffle(spark):
+    changes = spark.range(2000).selectExpr(
+        "0 partition", "id offset", "timestamp_seconds(id) timestamp", "cast(id % 50 as string) city", "'p' product", "1 qty")
+    variance = audit.count_variance(changes, changes.where("offset % 7 = 0"))
+    plan = variance._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1), plan
 
 
 def test_a_balance_stands_for_all_changes_of_its_key(spark):
